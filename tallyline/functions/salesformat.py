@@ -6,13 +6,20 @@ fold, which runs on already-aggregated keys (see ``nfc_city_key``).
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers run the functions of this module; ship them by value so the
+# workers need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRICE_TYPE = "decimal(18,4)"
 
 # Separators between the tokens of a sales line: runs of space, tab, CR, LF,

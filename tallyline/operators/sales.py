@@ -138,8 +138,8 @@ def sales_average_price(sales: DataFrame) -> DataFrame:
 
     Rows without a price count in the divisor. NULL with no rows or no price.
     """
-    avg = F.try_divide(_exact_sum(sales), _row_count(sales))
-    return sales.agg(avg.cast("double").alias("avg_price"))
+    avg = F.try_divide(_exact_sum(sales).cast("double"), _row_count(sales).cast("double"))
+    return sales.agg(avg.alias("avg_price"))
 
 
 def sales_count_by_product(sales: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def sales_price_stats_by_product(sales: DataFrame) -> DataFrame:
         F.count("price").alias("n_priced"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.try_divide(F.sum("price"), F.count("price")).cast("double").alias("avg_price"),
+        F.try_divide(F.sum("price").cast("double"), F.count("price").cast("double")).alias("avg_price"),
     )
 
 
