@@ -7,8 +7,9 @@ the original console report printed (two decimals, rounded half up).
 Scale: a report never rescans its input per section. The sales report first
 reduces the sales to one row per (year, city, product); the log report reduces
 the requests to counts per ip, per resource and per status in one aggregate
-over three grouping sets. Every section is then computed from that small
-table, which Spark shares between sections (one exchange, reused).
+over three grouping sets. The jobs write that small table first and compute
+every section from the stored rows, so the input is read (and parsed) once
+however many sections there are, and the lineage of the sections is short.
 """
 
 from __future__ import annotations
@@ -61,7 +62,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def sales_report(sales_rows: DataFrame) -> DataFrame:
     """Every sales result of typed sales rows as report rows."""
-    summary = sales.sales_summary(sales_rows)
+    return sales_report_from_summary(sales.sales_summary(sales_rows))
+
+
+def sales_report_from_summary(summary: DataFrame) -> DataFrame:
+    """The sales report from a ``sales.sales_summary`` table."""
     all_ = F.lit("all")
     key = display.key_label
     by_city = sales.sales_total_by_city(summary)
@@ -129,7 +134,8 @@ def request_summary(requests: DataFrame) -> DataFrame:
     ``ip, resource, status, n_requests, _set`` where ``_set`` names the grouping
     set of the row (``ip``, ``resource`` or ``status``).
     """
-    agg = requests.groupingSets([["ip"], ["resource"], ["status"]], "ip", "resource", "status").agg(
+    narrow = requests.select("ip", "resource", "status")
+    agg = narrow.groupingSets([["ip"], ["resource"], ["status"]], "ip", "resource", "status").agg(
         F.count("*").alias("n_requests"), F.grouping_id().alias("_gid")
     )
     which = (
@@ -146,7 +152,13 @@ def _slice(summary: DataFrame, key: str) -> DataFrame:
 
 def log_report(requests: DataFrame, k: int = weblog.DEFAULT_K, min_status: int = weblog.MIN_ERROR) -> DataFrame:
     """Every access-log result of typed requests as report rows."""
-    summary = request_summary(requests.select("ip", "resource", "status"))
+    return log_report_from_summary(request_summary(requests), k, min_status)
+
+
+def log_report_from_summary(
+    summary: DataFrame, k: int = weblog.DEFAULT_K, min_status: int = weblog.MIN_ERROR
+) -> DataFrame:
+    """The access-log report from a ``request_summary`` table."""
     by_status = _slice(summary, "status")
     totals = by_status.agg(
         F.sum("n_requests").cast("bigint").alias("n_requests"),
@@ -158,6 +170,7 @@ def log_report(requests: DataFrame, k: int = weblog.DEFAULT_K, min_status: int =
     top_ips = top_k(_slice(summary, "ip"), "ip", "n_requests", k)
     top_resources = top_k(_slice(summary, "resource"), "resource", "n_requests", k)
     dist = weblog.status_distribution(by_status)
+
     def ranked_label(key: str) -> Column:
         return F.format_string("%d. %s", F.col("rank"), display.key_label(F.col(key)))
 
@@ -197,12 +210,17 @@ def sales_report_job(lines: DataFrame, out_dir: str) -> DataFrame:
     report table.
     """
     valid, _ = ingest.split_sales_lines(lines, f"{out_dir}/lines")
-    return write_table(sales_report(valid), f"{out_dir}/report")
+    return sales_report_from_table(valid, out_dir)
 
 
 def sales_report_from_table(sales_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Sales report over typed sales records; written to ``out_dir/report``."""
-    return write_table(sales_report(sales_rows), f"{out_dir}/report")
+    """Sales report over typed sales records; written to ``out_dir/report``.
+
+    The (year, city, product) summary is written first (``out_dir/summary``),
+    so the input is read once and every section starts from stored rows.
+    """
+    summary = write_table(sales.sales_summary(sales_rows), f"{out_dir}/summary")
+    return write_table(sales_report_from_summary(summary), f"{out_dir}/report")
 
 
 def log_report_job(lines: DataFrame, out_dir: str, k: int = weblog.DEFAULT_K) -> DataFrame:
@@ -210,13 +228,18 @@ def log_report_job(lines: DataFrame, out_dir: str, k: int = weblog.DEFAULT_K) ->
 
     Only ip, resource and status are extracted from each line.
     """
-    requests = parsing.log_parse(lines)
-    return write_table(log_report(requests, k), f"{out_dir}/report")
+    return log_report_from_table(parsing.log_parse(lines), out_dir, k)
 
 
 def log_report_from_table(requests: DataFrame, out_dir: str, k: int = weblog.DEFAULT_K) -> DataFrame:
-    """Access-log report over typed request rows; written to ``out_dir/report``."""
-    return write_table(log_report(requests, k), f"{out_dir}/report")
+    """Access-log report over typed request rows; written to ``out_dir/report``.
+
+    The per-ip, per-resource and per-status counts are written first
+    (``out_dir/summary``), so the input is read and parsed once and every
+    section starts from stored rows.
+    """
+    summary = write_table(request_summary(requests), f"{out_dir}/summary")
+    return write_table(log_report_from_summary(summary, k), f"{out_dir}/report")
 
 
 @dataclass
