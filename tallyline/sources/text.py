@@ -16,12 +16,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _qualified_root(spark: SparkSession, root: str) -> str:
-    """The URI prefix Spark reports for files under ``root``."""
+def _root_path(spark: SparkSession, root: str) -> str:
+    """The URI path of ``root`` as Spark reports it for files below it (percent-encoded)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
+    return fs.makeQualified(hadoop_path).toUri().getRawPath().rstrip("/") + "/"
+
+
+def _relative(uri: F.Column, root_path: str) -> F.Column:
+    """Path of a file URI below the root, decoded from its URI form."""
+    start = F.instr(uri, root_path)
+    rel = F.substring(uri, start + F.lit(len(root_path)), F.lit(1 << 20))
+    # A '+' is literal in a URI path; protect it from form decoding.
+    return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
 
 
 def scan_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
@@ -30,7 +38,7 @@ def scan_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     ``pattern`` selects files recursively below ``root`` (default: all).
     Compressed files (gzip, bzip2) are read transparently.
     """
-    prefix = _qualified_root(spark, root) + "/"
+    root_path = _root_path(spark, root)
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -53,12 +61,8 @@ def scan_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     )
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
     numbered = lines.join(blocks, ["_uri", "_block"])
-    rel = F.when(
-        F.startswith(F.col("_uri"), F.lit(prefix)),
-        F.substring(F.col("_uri"), len(prefix) + 1, 1 << 20),
-    ).otherwise(F.col("_uri"))
     return numbered.select(
-        rel.alias("file_path"),
+        _relative(F.col("_uri"), root_path).alias("file_path"),
         (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_no"),
         "value",
     )
