@@ -219,30 +219,26 @@ def _latest_sale_deltas(
     Emits a retraction of the stored version (if any) and the new version when
     a strictly newer row arrives; older or equal rows change nothing.
     """
-    newest = None
+    best_t, best_city, best_units = None, None, None
     for pdf in batches:
-        row = pdf.loc[pdf["received_us"].idxmax()]
-        if newest is None or row["received_us"] > newest["received_us"]:
-            newest = row
-    if newest is None:
+        times = pdf["received_us"].to_numpy()
+        i = int(times.argmax())
+        if best_t is None or times[i] > best_t:
+            best_t, best_city, best_units = int(times[i]), pdf["city"].iat[i], pdf["units"].iat[i]
+    if best_t is None:
         return
     old = state.get if state.exists else None
-    if old is not None and newest["received_us"] <= old[0]:
+    if old is not None and best_t <= old[0]:
         return
-    cities, units, priced, sales = [], [], [], []
+    new_city = None if pd.isna(best_city) else best_city
+    new_units = None if pd.isna(best_units) else int(best_units)
+    cities, units, priced, sales = [new_city], [new_units or 0], [int(new_units is not None)], [1]
     if old is not None:
-        old_units = old[2]
         cities.append(old[1])
-        units.append(-old_units if old_units is not None else 0)
-        priced.append(-1 if old_units is not None else 0)
+        units.append(-old[2] if old[2] is not None else 0)
+        priced.append(-1 if old[2] is not None else 0)
         sales.append(-1)
-    new_units = None if pd.isna(newest["units"]) else int(newest["units"])
-    new_city = None if pd.isna(newest["city"]) else newest["city"]
-    cities.append(new_city)
-    units.append(new_units if new_units is not None else 0)
-    priced.append(1 if new_units is not None else 0)
-    sales.append(1)
-    state.update((int(newest["received_us"]), new_city, new_units, new_city is not None))
+    state.update((best_t, new_city, new_units, new_city is not None))
     yield pd.DataFrame({"city": cities, "d_units": units, "d_priced": priced, "d_sales": sales})
 
 
