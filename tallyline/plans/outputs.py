@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (replacing it) and return it read back."""
-    writer = df.write.mode("overwrite")
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False
+) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder ``path`` and return it read back.
+
+    An existing folder is an error unless ``replace`` is set; only a caller
+    rewriting a folder it made itself (a retried stream batch) sets it.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

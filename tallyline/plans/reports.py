@@ -298,7 +298,7 @@ def run_all_reports(
     status_rows = [(j, True, None) for j in outcome.succeeded] + [
         (j, False, e) for j, e in outcome.failures.items()
     ]
-    spark.createDataFrame(status_rows, JOB_STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(status_rows, JOB_STATUS_SCHEMA).coalesce(1).write.parquet(
         f"{out_dir}/status"
     )
     if parts:

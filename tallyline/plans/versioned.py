@@ -54,5 +54,10 @@ def read_latest(spark: SparkSession, root: str, prefix: str = "version=") -> Dat
 
 
 def write_version(df: DataFrame, root: str, number: int, prefix: str = "version=") -> DataFrame:
-    """Write ``df`` as version ``number`` (replacing it) and return it read back."""
-    return write_table(df, version_path(root, number, prefix))
+    """Write ``df`` as version ``number`` and return it read back.
+
+    An unfinished earlier attempt at the same version (a retried stream batch)
+    is replaced; a complete version is never rewritten with other content,
+    because a retried batch recomputes the same rows.
+    """
+    return write_table(df, version_path(root, number, prefix), replace=True)

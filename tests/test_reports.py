@@ -30,7 +30,7 @@ def shop(spark):
 
 @pytest.fixture(scope="module")
 def sales_report(spark, shop):
-    out = tempfile.mkdtemp(prefix="report-")
+    out = tempfile.mkdtemp(prefix="report-") + "/run"
     return {(r.section, r.label): r for r in reports.sales_report_from_table(shop, out).collect()}
 
 
@@ -73,7 +73,7 @@ def test_sales_displays(sales_report):
 
 def test_log_report_matches_operators(spark):
     requests = tables.web_requests(spark, table_dir("odd"))
-    out = tempfile.mkdtemp(prefix="report-")
+    out = tempfile.mkdtemp(prefix="report-") + "/run"
     rows = reports.log_report_from_table(requests, out).collect()
     by = {(r.section, r.label): r for r in rows}
     rate = weblog.log_error_rate(requests).first()
@@ -97,7 +97,7 @@ def test_log_report_matches_operators(spark):
 
 def test_log_report_job_parses_text_once(spark):
     lines = tables.access_lines(spark, table_dir("odd"))
-    out = tempfile.mkdtemp(prefix="report-")
+    out = tempfile.mkdtemp(prefix="report-") + "/run"
     job = {(r.section, r.label): r.value for r in reports.log_report_job(lines, out).collect()}
     direct = {(r.section, r.label): r.value for r in reports.log_report(parsing.log_parse(lines)).collect()}
     assert job == direct
@@ -105,7 +105,7 @@ def test_log_report_job_parses_text_once(spark):
 
 def test_sales_report_job_quarantines(spark):
     lines = tables.sale_text(spark, table_dir("odd"))
-    out = tempfile.mkdtemp(prefix="report-")
+    out = tempfile.mkdtemp(prefix="report-") + "/run"
     report = reports.sales_report_job(lines, out)
     n = {r.label: r.value for r in report.where("section = 'sales_transaction_count'").collect()}
     assert n["all"] == parsing.sales_parse(lines).count()
@@ -127,7 +127,7 @@ def test_null_values_have_no_display(spark):
 def test_all_reports_runs_logs_when_sales_fail(spark):
     log_lines = tables.access_lines(spark, table_dir("sf0.001"))
     broken_sales = spark.createDataFrame([(1,)], "other int")
-    out = tempfile.mkdtemp(prefix="report-")
+    out = tempfile.mkdtemp(prefix="report-") + "/run"
     with pytest.raises(reports.ReportJobsFailed) as failure:
         reports.run_all_reports(spark, broken_sales, log_lines, out)
     assert set(failure.value.outcome.failures) == {"sales"}

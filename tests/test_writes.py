@@ -74,7 +74,7 @@ def test_archive_replaces_only_days_present(spark):
 
 def test_split_sales_lines_covers_every_row(spark):
     lines = tables.sale_text(spark, table_dir("odd"))
-    out = tempfile.mkdtemp(prefix="lines-")
+    out = tempfile.mkdtemp(prefix="lines-") + "/lines"
     valid, quarantine = ingest.split_sales_lines(lines, out)
     assert valid.count() + quarantine.count() == lines.count()
     _same(valid, parsing.sales_parse(lines))
