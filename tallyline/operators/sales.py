@@ -215,6 +215,21 @@ def sales_city_share(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_product_share(sales: DataFrame) -> DataFrame:
+    """Each product's revenue and its percentage of all revenue.
+
+    ``product, total, share_pct``; the grand total is a scalar subquery over
+    the product totals.
+    """
+    by_product = _totals_by(sales, ["product"])
+    grand = by_product.select(F.sum("_exact")).scalar()
+    return by_product.select(
+        "product",
+        F.col("_exact").cast("double").alias("total"),
+        share_pct(F.col("_exact"), grand).alias("share_pct"),
+    )
+
+
 def sales_year_over_year_by_city(sales: DataFrame) -> DataFrame:
     """Revenue per (city, year) with the previous year's total and the growth.
 

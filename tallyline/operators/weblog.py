@@ -194,6 +194,24 @@ def log_bytes_by_resource(requests: DataFrame) -> DataFrame:
     )
 
 
+def log_bytes_by_status(requests: DataFrame) -> DataFrame:
+    """Traffic per status code: ``status, n_requests, n_sized, total_bytes, avg_bytes``."""
+    agg = requests.groupBy("status").agg(
+        _requests(),
+        F.count("size_bytes").alias("n_sized"),
+        F.sum("size_bytes").alias("total_bytes"),
+    )
+    return agg.withColumn(
+        "avg_bytes", F.try_divide(F.col("total_bytes").cast("double"), F.col("n_sized").cast("double"))
+    )
+
+
+def log_status_class_by_day(requests: DataFrame) -> DataFrame:
+    """Requests per UTC day and status class: ``day, status_class, n_requests``."""
+    day = lf.utc_day(lf.event_time("time_text")).alias("day")
+    return requests.groupBy(day, lf.status_class("status").alias("status_class")).agg(_requests())
+
+
 def log_method_counts(requests: DataFrame, min_status: int = MIN_ERROR) -> DataFrame:
     """Requests and errors per exact HTTP method (NULL is one group)."""
     return requests.groupBy("method").agg(_requests(), _errors(min_status))

@@ -214,6 +214,27 @@ def log_bytes_by_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weblog.log_bytes_by_resource(_requests(spark, sf_dir))
 
 
+LOG_BYTES_BY_STATUS_SQL = """
+SELECT status, COUNT(*) AS n_requests, COUNT(size_bytes) AS n_sized,
+       CAST(SUM(size_bytes) AS BIGINT) AS total_bytes,
+       CAST(SUM(size_bytes) AS DOUBLE) / NULLIF(COUNT(size_bytes), 0) AS avg_bytes
+FROM web_requests GROUP BY status
+"""
+
+
+def log_bytes_by_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return weblog.log_bytes_by_status(_requests(spark, sf_dir))
+
+
+LOG_STATUS_CLASS_BY_DAY_SQL = f"""
+SELECT {_UTC_DAY} AS day, {_CLASS} AS status_class, COUNT(*) AS n_requests FROM web_requests GROUP BY 1, 2
+"""
+
+
+def log_status_class_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return weblog.log_status_class_by_day(_requests(spark, sf_dir))
+
+
 LOG_METHOD_COUNTS_SQL = f"""
 SELECT method, COUNT(*) AS n_requests, {_ERR} AS n_errors FROM web_requests GROUP BY method
 """

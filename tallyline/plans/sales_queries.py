@@ -177,6 +177,17 @@ def sales_city_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.sales_city_share(_sales(spark, sf_dir))
 
 
+SALES_PRODUCT_SHARE_SQL = """
+SELECT product, CAST(t AS DOUBLE) AS total,
+       CAST(t AS DOUBLE) * 100.0 / NULLIF(CAST((SELECT SUM(price) FROM shop_sales) AS DOUBLE), 0) AS share_pct
+FROM (SELECT product, SUM(price) AS t FROM shop_sales GROUP BY product)
+"""
+
+
+def sales_product_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.sales_product_share(_sales(spark, sf_dir))
+
+
 SALES_YEAR_OVER_YEAR_BY_CITY_SQL = f"""
 WITH t AS (
   SELECT city, {_YEAR} AS year, SUM(price) AS total FROM shop_sales

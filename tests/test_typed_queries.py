@@ -1,4 +1,4 @@
-"""Every query that has reference SQL matches it in DuckDB over the same tables."""
+"""Every query with an SQL statement of its result matches it in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def duck():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize(("module", "name", "const"), list(_pairs()))
-def test_matches_reference_sql(spark, duck, folder, module, name, const):
+def test_matches_its_sql(spark, duck, folder, module, name, const):
     sql = getattr(module, const)
     df = getattr(module, name)(spark, table_dir(folder))
     expected = duck[folder].execute(sql)
@@ -41,7 +41,7 @@ def test_matches_reference_sql(spark, duck, folder, module, name, const):
     assert ok, msg
 
 
-def test_current_sales_matches_reference(spark, duck):
+def test_current_sales_matches_its_sql(spark, duck):
     from tallyline.operators.versions import current_sales
     from tallyline.sources import tables
 
