@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 # referer, an agent or a trailing carriage return may follow.
 LOG_PATTERN = r'^(\S+) \S+ \S+ \[([^\]]+)\] "(\S+) (\S+) \S+" (\d{3}) (\d+|-)'
 
-# Regex group of each parsed field.
-LOG_GROUPS = {
-    "ip": 1,
-    "time_text": 2,
-    "method": 3,
-    "resource": 4,
-    "status": 5,
-    "size_bytes": 6,
-}
-
 # Time text as logged: day/English month/year:hour:minute:second and a +hhmm or
 # -hhmm offset from UTC.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -51,14 +41,39 @@ def log_field(name: str, value: Column | str = "value") -> Column:
 
     status becomes an int (so ``099`` is 99); size_bytes a bigint that is NULL
     for ``-`` or for a number beyond the 64-bit range.
+
+    Only valid for lines that match the pattern. The fields are then found by
+    position instead of running the regular expression once per field: in the
+    pattern every ``\\S+`` is followed by a single space, so each token is the
+    run up to the next space, the time text runs from ``[`` to the first
+    ``]``, and the size is the run of digits (or ``-``) that starts the token
+    after the status. Plain string scans are several times cheaper than a
+    regular-expression match, which matters on terabytes of log text.
     """
     col = F.col(value) if isinstance(value, str) else value
-    raw = F.regexp_extract(col, LOG_PATTERN, LOG_GROUPS[name])
+    if name == "ip":
+        return F.substring_index(col, " ", 1).alias(name)
+    # Text after the third space: "[time] \"method target protocol\" status size..."
+    bracketed = F.substring(col, F.length(F.substring_index(col, " ", 3)) + 2, 1 << 30)
+    time_text = F.substring_index(F.substring(bracketed, 2, 1 << 30), "]", 1)
+    if name == "time_text":
+        return time_text.alias(name)
+    # Text after '] "': "method target protocol\" status size..."
+    request = F.substring(bracketed, F.length(time_text) + 5, 1 << 30)
+
+    def token(i: int) -> Column:
+        return F.substring_index(F.substring_index(request, " ", i), " ", -1)
+
+    if name == "method":
+        return token(1).alias(name)
+    if name == "resource":
+        return token(2).alias(name)
     if name == "status":
-        return raw.try_cast("int").alias(name)
+        return token(4).try_cast("int").alias(name)
     if name == "size_bytes":
-        return raw.try_cast("bigint").alias(name)
-    return raw.alias(name)
+        digits = F.regexp_extract(token(5), r"^\d+", 0)
+        return F.when(digits != "", digits.try_cast("bigint")).alias(name)
+    raise ValueError(f"unknown log field {name!r}")
 
 
 def status_class(status: Column | str = "status") -> Column:
