@@ -15,22 +15,19 @@ State stays bounded where the data allows it: redelivered copies share their
 ``received_at``, so de-duplication only remembers keys for ``dedup_horizon``
 of arrival time. Per-hour and per-status counts have few keys. Per-client
 counts grow with the number of clients, and the sales job remembers the
-latest version of every sale; for very large histories use the RocksDB state
-store provider (``spark.sql.streaming.stateStore.providerClass``).
+versions of every sale; for very large histories use the RocksDB state store
+provider (``spark.sql.streaming.stateStore.providerClass``). No job runs
+Python per row or per key: all state lives in Spark's own aggregates.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyline.functions import logformat as lf
 from tallyline.operators import weblog
@@ -38,10 +35,6 @@ from tallyline.operators.common import share_pct, top_k
 from tallyline.plans import versioned
 from tallyline.streaming.ingest import read_deliveries
 
-# Python workers run the functions of this module; ship them by value so the
-# workers need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_DEDUP_HORIZON = "1 day"
 MAX_LATENESS_SECONDS = 8 * 86400
 
@@ -207,39 +200,37 @@ def start_top_ips(
 
 _UNITS = 10_000  # price units per currency unit: decimal(18,4) as an exact long
 
-_DELTA_SCHEMA = "city string, d_units long, d_priced long, d_sales long"
-_STATE_SCHEMA = "received_us long, city string, units long, has_city boolean"
+
+def _version(v: Column) -> Column:
+    return F.struct(v["received_us"].alias("received_us"), v["city"].alias("city"), v["units"].alias("units"))
 
 
-def _latest_sale_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Replace a sale's previous version by its newest one, as city deltas.
+def sale_deltas(changed: DataFrame) -> DataFrame:
+    """City deltas of the sales whose versions changed in one micro-batch.
 
-    Emits a retraction of the stored version (if any) and the new version when
-    a strictly newer row arrives; older or equal rows change nothing.
+    ``changed`` has one row per sale with all its versions so far, each tagged
+    with the timestamp of the micro-batch that brought it. The newest version
+    overall replaces the newest version known before this batch (if any): the
+    old one is retracted from its city and the new one added to its city. A
+    repeated copy or an older version changes nothing, because then both are
+    the same version.
     """
-    best_t, best_city, best_units = None, None, None
-    for pdf in batches:
-        times = pdf["received_us"].to_numpy()
-        i = int(times.argmax())
-        if best_t is None or times[i] > best_t:
-            best_t, best_city, best_units = int(times[i]), pdf["city"].iat[i], pdf["units"].iat[i]
-    if best_t is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best_t <= old[0]:
-        return
-    new_city = None if pd.isna(best_city) else best_city
-    new_units = None if pd.isna(best_units) else int(best_units)
-    cities, units, priced, sales = [new_city], [new_units or 0], [int(new_units is not None)], [1]
-    if old is not None:
-        cities.append(old[1])
-        units.append(-old[2] if old[2] is not None else 0)
-        priced.append(-1 if old[2] is not None else 0)
-        sales.append(-1)
-    state.update((best_t, new_city, new_units, new_city is not None))
-    yield pd.DataFrame({"city": cities, "d_units": units, "d_priced": priced, "d_sales": sales})
+    now = F.array_max(F.transform("versions", lambda v: v["batch_ts"]))
+    before = F.filter("versions", lambda v: v["batch_ts"] < now)
+    new = F.array_max(F.transform("versions", _version))
+    old = F.array_max(F.transform(before, _version))
+    per_sale = changed.select(new.alias("new"), old.alias("old"))
+
+    def side(version: str, sign: int) -> DataFrame:
+        v = F.col(version)
+        return per_sale.where(v.isNotNull()).select(
+            v["city"].alias("city"),
+            (F.coalesce(v["units"], F.lit(0)) * sign).cast("decimal(38,0)").alias("d_units"),
+            F.when(v["units"].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("d_priced"),
+            F.lit(sign).cast("bigint").alias("d_sales"),
+        )
+
+    return side("new", 1).unionByName(side("old", -1))
 
 
 def start_city_totals(
@@ -253,30 +244,49 @@ def start_city_totals(
     """City revenue over the current version of each sale (``city, total, n_sales``).
 
     A correction (same sale_id, later received_at) retracts the old amount
-    from its old city and adds the new one. The latest version per sale is
-    state kept by ``applyInPandasWithState``; its output is a stream of
-    per-city deltas that a streaming aggregate adds up exactly (decimal sums
-    of whole price units).
+    from its old city and adds the new one. A streaming aggregate keeps the
+    versions of each sale in Spark's state store, tagged with the micro-batch
+    that brought them (the batch timestamp, which a replayed batch keeps).
+    In update mode each batch only sees the sales it changed; their deltas are
+    added to the previous totals, exactly, in whole price units.
     """
     records = read_deliveries(spark, landing, SALE_RECORD_SCHEMA, max_files_per_trigger)
-    keyed = records.select(
+    tagged = records.select(
         "sale_id",
-        F.unix_micros("received_at").alias("received_us"),
-        "city",
-        (F.col("price") * F.lit(_UNITS)).cast("bigint").alias("units"),
-    )
-    deltas = keyed.groupBy("sale_id").applyInPandasWithState(
-        _latest_sale_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = deltas.groupBy("city").agg(
-        F.sum(F.col("d_units").cast("decimal(38,0)")).alias("units"),
-        F.sum("d_priced").alias("n_priced"),
-        F.sum("d_sales").alias("n_sales"),
+        F.struct(
+            F.unix_micros("received_at").alias("received_us"),
+            F.unix_millis(F.current_timestamp()).alias("batch_ts"),
+            F.col("city").alias("city"),
+            (F.col("price") * F.lit(_UNITS)).cast("bigint").alias("units"),
+        ).alias("version"),
     )
+    versions = tagged.groupBy("sale_id").agg(F.collect_set("version").alias("versions"))
 
-    def finish(batch: DataFrame, _: int) -> DataFrame:
-        total = F.when(F.col("n_priced") > 0, (F.col("units") / F.lit(_UNITS)).cast("double"))
-        live = batch.where(F.col("n_sales") > 0)
-        return live.select("city", total.alias("total"), F.col("n_sales").cast("bigint").alias("n_sales"))
-
-    return _start(totals, "complete", out_dir, checkpoint, finish, trigger)
+    def finish(changed: DataFrame, batch_id: int) -> DataFrame:
+        deltas = sale_deltas(changed)
+        prev = versioned.latest_before(changed.sparkSession, out_dir, batch_id)
+        if prev is not None:
+            stored = versioned.read_version(changed.sparkSession, out_dir, prev).select(
+                "city",
+                F.col("units").alias("d_units"),
+                F.col("n_priced").alias("d_priced"),
+                F.col("n_sales").alias("d_sales"),
+            )
+            deltas = stored.unionByName(deltas)
+        totals = deltas.groupBy("city").agg(
+            F.sum("d_units").cast("decimal(38,0)").alias("units"),
+            F.sum("d_priced").cast("bigint").alias("n_priced"),
+            F.sum("d_sales").cast("bigint").alias("n_sales"),
+        )
+        return totals.where(F.col("n_sales") > 0)
+
+    return _start(versions, "update", out_dir, checkpoint, finish, trigger)
+
+
+def read_city_totals(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """``city, total, n_sales`` from the newest complete totals of ``start_city_totals``."""
+    stored = read_result(spark, out_dir)
+    if stored is None:
+        return None
+    total = F.when(F.col("n_priced") > 0, (F.col("units") / F.lit(_UNITS)).cast("double"))
+    return stored.select("city", total.alias("total"), "n_sales")

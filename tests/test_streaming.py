@@ -99,4 +99,4 @@ def test_hourly_counts(spark, requests, distinct_requests):
 def test_city_totals_apply_corrections(spark):
     sales = tables.shop_sales(spark, table_dir(FOLDER))
     out = _deliver_and_run(spark, sales, aggregates.start_city_totals)
-    _same(aggregates.read_result(spark, out), sales_total_by_city_current(sales))
+    _same(aggregates.read_city_totals(spark, out), sales_total_by_city_current(sales))
