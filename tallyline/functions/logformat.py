@@ -33,7 +33,8 @@ _SECONDS_PER_DAY = 86400
 
 def matches_log_format(value: Column | str = "value") -> Column:
     """True when the line is a request line the log jobs keep."""
-    return F.col(value).rlike(LOG_PATTERN) if isinstance(value, str) else value.rlike(LOG_PATTERN)
+    line = F.col(value) if isinstance(value, str) else value
+    return line.rlike(LOG_PATTERN)
 
 
 def log_field(name: str, value: Column | str = "value") -> Column:

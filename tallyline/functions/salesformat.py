@@ -121,7 +121,7 @@ def nfc_city_key(city: pd.Series) -> pd.Series:
     Apply it to distinct city values (after a first aggregation), never to
     every sales row.
     """
-    return city.map(_fold_city, na_action="ignore").astype(object).where(city.notna(), None)
+    return city.map(_fold_city, na_action="ignore")
 
 
 @F.pandas_udf(T.BooleanType())

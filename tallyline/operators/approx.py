@@ -7,7 +7,7 @@ size or key skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import logformat as lf
@@ -55,12 +55,12 @@ def log_approx_top_ips(requests: DataFrame, k: int = 5, tracked: int = TOP_K_TRA
     sketch = requests.select(
         F.call_function("approx_top_k", F.col("ip"), F.lit(k), F.lit(tracked)).alias("top")
     )
-    items = sketch.select(F.posexplode("top").alias("pos", "item"))
-    return items.select(
-        (F.col("pos") + 1).cast("bigint").alias("rank"),
-        F.col("item.item").alias("ip"),
-        F.col("item.count").cast("double").alias("est_requests"),
+    items = sketch.select(F.explode("top").alias("item")).select(
+        F.col("item.item").alias("ip"), F.col("item.count").cast("double").alias("est_requests")
     )
+    # At most k rows: rank them by estimate, equal estimates by the smaller ip.
+    order = Window.orderBy(F.desc("est_requests"), F.asc("ip"))
+    return items.select(F.row_number().over(order).cast("bigint").alias("rank"), "ip", "est_requests")
 
 
 def log_size_percentiles(requests: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
