@@ -73,11 +73,17 @@ def _line_key(lines: DataFrame) -> list[str]:
     return [c for c in LINE_KEY if c in lines.columns]
 
 
-def sales_parse(lines: DataFrame) -> DataFrame:
+def sales_parse(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Valid sales lines as ``file_path, line_no, date_text, city, product, price``.
 
-    Malformed lines are left out; ``sales_malformed_lines`` lists them.
+    With ``on_malformed="drop"`` malformed lines are left out
+    (``sales_malformed_lines`` lists them); with ``"fail"`` any malformed line
+    fails the job (``sales_parse_strict``).
     """
+    if on_malformed == "fail":
+        return sales_parse_strict(lines)
+    if on_malformed != "drop":
+        raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
     classified = sales_classify(lines)
     return classified.where(F.col("reason").isNull()).select(*_line_key(lines), *SALE_FIELDS)
 
