@@ -68,9 +68,13 @@ def distinct_requests(requests: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON)
     return requests.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["request_id"])
 
 
+def _result_dir(out_dir: str) -> str:
+    return f"{out_dir}/result"
+
+
 def _versioned_sink(out_dir: str, finish: Callable[[DataFrame, int], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(finish(batch, batch_id), out_dir, batch_id)
+        versioned.write_version(finish(batch, batch_id), _result_dir(out_dir), batch_id)
 
     return write
 
@@ -94,13 +98,77 @@ def _start(
 
 def read_result(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The newest complete result of a running aggregate, or None before the first batch."""
-    return versioned.read_latest(spark, out_dir)
+    return versioned.read_latest(spark, _result_dir(out_dir))
 
 
 def _request_stream(spark: SparkSession, landing: str, horizon: str, max_files: int | None) -> DataFrame:
     return distinct_requests(read_deliveries(spark, landing, REQUEST_SCHEMA, max_files), horizon)
 
 
+def first_seen_requests(requests: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
+    """Requests keyed by (request_id, received_at), for update mode.
+
+    A streaming aggregate (partial step before the shuffle, so any number of
+    copies of one request collapse inside each task) that records the first
+    and the last micro-batch in which each request appeared. In update mode a
+    batch emits the requests it touched; those with ``first_batch ==
+    last_batch`` are new. Copies share their received_at, so state is dropped
+    once the watermark passes it.
+    """
+    tagged = requests.withColumn("_batch", F.unix_millis(F.current_timestamp()))
+    return (
+        tagged.withWatermark("received_at", horizon)
+        .groupBy("request_id", "received_at")
+        .agg(
+            F.min("_batch").alias("first_batch"),
+            F.max("_batch").alias("last_batch"),
+            F.first("ip").alias("ip"),
+            F.first("time_text").alias("time_text"),
+            F.first("status").alias("status"),
+        )
+    )
+
+
+def _start_running_totals(
+    spark: SparkSession,
+    landing: str,
+    out_dir: str,
+    checkpoint: str,
+    count_batch: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    present: Callable[[DataFrame], DataFrame],
+    trigger: dict | None,
+    horizon: str,
+    max_files: int | None,
+) -> StreamingQuery:
+    """Counts over distinct requests, kept as versions of a small totals table.
+
+    Each batch counts its new requests (``count_batch``, giving ``keys`` and
+    count columns), adds them to the previous totals version and writes the
+    next one; ``present`` shapes the stored totals into the published result.
+    """
+    seen = first_seen_requests(read_deliveries(spark, landing, REQUEST_SCHEMA, max_files), horizon)
+
+    def finish(touched: DataFrame, batch_id: int) -> DataFrame:
+        new = touched.where(F.col("first_batch") == F.col("last_batch"))
+        counts = count_batch(new)
+        measures = [c for c in counts.columns if c not in keys]
+        prev = versioned.latest_before(touched.sparkSession, totals_dir, batch_id)
+        if prev is not None:
+            counts = versioned.read_version(touched.sparkSession, totals_dir, prev).unionByName(counts)
+        grouped = counts.groupBy(*keys) if keys else counts.groupBy()
+        totals = grouped.agg(*(F.sum(m).cast("bigint").alias(m) for m in measures))
+        stored = versioned.write_version(totals, totals_dir, batch_id)
+        return present(stored)
+
+    totals_dir = f"{out_dir}/totals"
+    return _start(seen, "update", out_dir, checkpoint, finish, trigger)
+
+
+def _request_counts() -> list[Column]:
+    return [F.count("*").alias("n_requests"), F.count_if(lf.is_error("status")).cast("bigint").alias("n_errors")]
+
+
 def start_hourly_counts(
     spark: SparkSession,
     landing: str,
@@ -117,16 +185,19 @@ def start_hourly_counts(
     after they happened, are not counted. Late rows within that bound update
     their hour.
     """
-    requests = _request_stream(spark, landing, dedup_horizon, max_files_per_trigger)
-    t = lf.event_time("time_text")
-    kept = requests.select(t.alias("_t"), "received_at", "status").where(
-        F.col("_t").isNotNull()
-        & (F.unix_micros("received_at") - F.unix_micros("_t") <= F.lit(max_lateness_seconds * 1_000_000))
-    )
-    counts = kept.groupBy(lf.utc_hour(F.col("_t")).alias("hour")).agg(
-        F.count("*").alias("n_requests"), F.count_if(lf.is_error("status")).cast("bigint").alias("n_errors")
+
+    def count_batch(new: DataFrame) -> DataFrame:
+        t = lf.event_time("time_text")
+        kept = new.select(t.alias("_t"), "received_at", "status").where(
+            F.col("_t").isNotNull()
+            & (F.unix_micros("received_at") - F.unix_micros("_t") <= F.lit(max_lateness_seconds * 1_000_000))
+        )
+        return kept.groupBy(lf.utc_hour(F.col("_t")).alias("hour")).agg(*_request_counts())
+
+    return _start_running_totals(
+        spark, landing, out_dir, checkpoint, count_batch, ["hour"], lambda t: t,
+        trigger, dedup_horizon, max_files_per_trigger,
     )
-    return _start(counts, "complete", out_dir, checkpoint, lambda b, _: b, trigger)
 
 
 def start_error_rate(
@@ -139,15 +210,14 @@ def start_error_rate(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Overall ``n_requests, n_errors, error_pct`` over all distinct requests so far."""
-    requests = _request_stream(spark, landing, dedup_horizon, max_files_per_trigger)
-    totals = requests.agg(
-        F.count("*").alias("n_requests"), F.count_if(lf.is_error("status")).cast("bigint").alias("n_errors")
-    )
 
-    def finish(batch: DataFrame, _: int) -> DataFrame:
-        return batch.withColumn("error_pct", share_pct(F.col("n_errors"), F.col("n_requests")))
+    def present(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("error_pct", share_pct(F.col("n_errors"), F.col("n_requests")))
 
-    return _start(totals, "complete", out_dir, checkpoint, finish, trigger)
+    return _start_running_totals(
+        spark, landing, out_dir, checkpoint, lambda new: new.agg(*_request_counts()), [], present,
+        trigger, dedup_horizon, max_files_per_trigger,
+    )
 
 
 def start_status_counts(
@@ -160,9 +230,14 @@ def start_status_counts(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running ``status, status_class, n_requests, pct`` over distinct requests."""
-    requests = _request_stream(spark, landing, dedup_horizon, max_files_per_trigger)
-    counts = requests.groupBy("status").agg(F.count("*").alias("n_requests"))
-    return _start(counts, "complete", out_dir, checkpoint, lambda b, _: weblog.status_distribution(b), trigger)
+
+    def count_batch(new: DataFrame) -> DataFrame:
+        return new.groupBy("status").agg(F.count("*").alias("n_requests"))
+
+    return _start_running_totals(
+        spark, landing, out_dir, checkpoint, count_batch, ["status"], weblog.status_distribution,
+        trigger, dedup_horizon, max_files_per_trigger,
+    )
 
 
 def start_top_ips(
@@ -187,9 +262,11 @@ def start_top_ips(
 
     def finish(changed: DataFrame, batch_id: int) -> DataFrame:
         candidates = changed
-        prev = versioned.latest_before(changed.sparkSession, out_dir, batch_id)
+        prev = versioned.latest_before(changed.sparkSession, _result_dir(out_dir), batch_id)
         if prev is not None:
-            ranked = versioned.read_version(changed.sparkSession, out_dir, prev).select("ip", "n_requests")
+            ranked = versioned.read_version(changed.sparkSession, _result_dir(out_dir), prev).select(
+                "ip", "n_requests"
+            )
             candidates = ranked.unionByName(changed).groupBy("ip").agg(F.max("n_requests").alias("n_requests"))
         return top_k(candidates, "ip", "n_requests", k)
 
@@ -264,9 +341,9 @@ def start_city_totals(
 
     def finish(changed: DataFrame, batch_id: int) -> DataFrame:
         deltas = sale_deltas(changed)
-        prev = versioned.latest_before(changed.sparkSession, out_dir, batch_id)
+        prev = versioned.latest_before(changed.sparkSession, _result_dir(out_dir), batch_id)
         if prev is not None:
-            stored = versioned.read_version(changed.sparkSession, out_dir, prev).select(
+            stored = versioned.read_version(changed.sparkSession, _result_dir(out_dir), prev).select(
                 "city",
                 F.col("units").alias("d_units"),
                 F.col("n_priced").alias("d_priced"),
