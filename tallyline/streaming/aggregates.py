@@ -1,11 +1,17 @@
 """Running aggregates kept up to date as rows arrive.
 
 Requests (or sales records) land as Parquet files, read in arrival order by
-the file stream source. Each job removes redelivered rows (a request_id is
-counted once), keeps its aggregate in Spark's state store and, after every
-micro-batch, writes the current result as a new numbered version of its
-output table (see ``tallyline.plans.versioned``). ``read_result`` returns the
-newest complete version.
+the file stream source. Each job counts a request_id once, keeps its state in
+Spark's state store and, after every micro-batch, writes the current result
+as a new numbered version of its output table (see
+``tallyline.plans.versioned``). ``read_result`` returns the newest complete
+version.
+
+Hourly, status and error-rate counts use a first-seen aggregate per request
+(``first_seen_requests``) whose partial step collapses copies inside each task;
+each batch adds its new requests to the previous small totals table. The top
+clients keep their counts in a streaming aggregate after a streaming
+de-duplication.
 
 Exactly once: a micro-batch that is replayed after a failure writes the same
 version again, replacing it; the checkpoint holds source offsets and state, so
