@@ -25,7 +25,7 @@ CHECKS = [
 ]
 
 
-def _row_checks(sales: DataFrame) -> DataFrame:
+def _per_row_counts(sales: DataFrame) -> DataFrame:
     """One row with the counts of the checks that look at single rows."""
     city = F.col("city")
     return sales.agg(
@@ -68,8 +68,8 @@ def sales_record_quality(spark: SparkSession, sales: DataFrame) -> DataFrame:
     Each count is a scalar subquery, so the eight values are gathered into one
     small row without joining the aggregates.
     """
-    row_checks = _row_checks(sales).select(F.struct("*").alias("_c")).scalar()
-    values = {name: row_checks.getField(name) for name in CHECKS[:5]}
+    per_row = _per_row_counts(sales).select(F.struct("*").alias("_c")).scalar()
+    values = {name: per_row.getField(name) for name in CHECKS[:5]}
     values["not_nfc"] = _not_nfc(sales).scalar()
     values["repeated_row"] = _repeated_rows(sales).scalar()
     values["superseded"] = _superseded(sales).scalar()
