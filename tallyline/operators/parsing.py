@@ -95,12 +95,16 @@ def sales_parse_strict(lines: DataFrame) -> DataFrame:
     when the caller only counts rows; the error quotes the offending line.
     """
     classified = sales_classify(lines)
+    where = [F.lit(" at "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string")]
     fail = F.raise_error(
         F.concat(
-            F.lit("malformed sales line ("),
+            F.lit("malformed sales line"),
+            *(where if "line_no" in lines.columns and "file_path" in lines.columns else []),
+            F.lit(" ("),
             F.col("reason"),
-            F.lit("): "),
+            F.lit("): '"),
             F.coalesce(F.col("value"), F.lit("NULL")),
+            F.lit("'"),
         )
     )
     checked = classified.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail))
