@@ -36,7 +36,9 @@ def _exact_sum(df: DataFrame) -> Column:
 
 
 def _row_count(df: DataFrame) -> Column:
-    return F.sum(_SUMMARY_MARK).cast("bigint") if _is_summary(df) else F.count("*")
+    if _is_summary(df):
+        return F.coalesce(F.sum(_SUMMARY_MARK), F.lit(0)).cast("bigint")
+    return F.count("*")
 
 
 def _with_year(df: DataFrame) -> DataFrame:

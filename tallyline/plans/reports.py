@@ -161,7 +161,7 @@ def log_report_from_summary(
     """The access-log report from a ``request_summary`` table."""
     by_status = _slice(summary, "status")
     totals = by_status.agg(
-        F.sum("n_requests").cast("bigint").alias("n_requests"),
+        F.coalesce(F.sum("n_requests"), F.lit(0)).cast("bigint").alias("n_requests"),
         F.coalesce(F.sum(F.when(lf.is_error("status", min_status), F.col("n_requests"))), F.lit(0))
         .cast("bigint")
         .alias("n_errors"),

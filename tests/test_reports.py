@@ -137,3 +137,23 @@ def test_all_reports_runs_logs_when_sales_fail(spark):
     assert status == {"sales": False, "logs": True}
     assert produced.where(F.col("section") == "log_request_count").count() == 1
     assert re.fullmatch(r"\d+", produced.where(F.col("section") == "log_request_count").first().display)
+
+
+def test_all_junk_log_gives_zero_counts(spark):
+    # Made-up lines, none of them a request line.
+    lines = spark.createDataFrame([("x", 1, "hello"), ("x", 2, ""), ("x", 3, '1.2.3.4 - - [t] "-" 408 -')],
+                                  "file_path string, line_no bigint, value string")
+    out = tempfile.mkdtemp(prefix="report-") + "/run"
+    rows = {(r.section, r.label): r for r in reports.log_report_job(lines, out).collect()}
+    assert set(rows) == {("log_request_count", "all"), ("log_error_count", "all"), ("log_error_rate", "all")}
+    assert rows[("log_request_count", "all")].display == "0"
+    assert rows[("log_error_rate", "all")].value is None
+    assert rows[("log_error_rate", "all")].display is None
+
+
+def test_empty_sales_report_counts_zero(spark):
+    rows = spark.createDataFrame([], "date_text string, city string, product string, price decimal(18,4)")
+    got = {(r.section, r.label): r for r in reports.sales_report(rows).collect()}
+    assert got[("sales_transaction_count", "all")].display == "0"
+    assert got[("sales_grand_total", "all")].display is None
+    assert got[("sales_average_price", "all")].value is None
