@@ -7,7 +7,10 @@ other character is kept.
 
 Large files are split across tasks. Each task numbers its lines locally, and a
 small table of line counts per file block turns those into positions in the
-file. That table has one row per block, so it stays small next to the data.
+file. That table has one row per block (about one per 128 MB of text), is
+checkpointed to the shared checkpoint folder, and is broadcast to the line
+scan when its row count is at most ``MAX_BROADCAST_BLOCKS``; beyond that the
+lines are joined to it with a shuffle join instead.
 """
 
 from __future__ import annotations
@@ -15,6 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.plans.workspace import shared_root
+
+# Largest block table that is broadcast: about 150 bytes per block, so some
+# 30 MB, covering roughly 25 TB of text at 128 MB per block.
+MAX_BROADCAST_BLOCKS = 200_000
+
 
 def _root_path(spark: SparkSession, root: str) -> str:
     """The URI path of ``root`` as Spark reports it for files below it (percent-encoded)."""
@@ -60,6 +69,10 @@ def scan_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
+    shared_root(spark)
+    blocks = blocks.select("_uri", "_block", "_first", "_before").checkpoint(eager=True)
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     numbered = lines.join(blocks, ["_uri", "_block"])
     return numbered.select(
         _relative(F.col("_uri"), root_path).alias("file_path"),

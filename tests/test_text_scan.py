@@ -6,6 +6,9 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
+from tallyline.sources import text
 from tallyline.sources.text import scan_text_lines
 
 
@@ -48,7 +51,9 @@ def test_pattern_selects_files(spark):
     assert _rows(scan_text_lines(spark, root, "*.log")) == [("x.log", 1, "1")]
 
 
-def test_large_file_split_across_tasks(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_large_file_split_across_tasks(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(text, "MAX_BROADCAST_BLOCKS", max_broadcast)
     root = tempfile.mkdtemp(prefix="scan-")
     lines = [f"line {i} " + "x" * (i % 37) for i in range(20000)]
     _write(root, "big.log", ("\n".join(lines) + "\n").encode())
