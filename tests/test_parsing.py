@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import Row
@@ -27,7 +27,12 @@ def python_sale(value: str):
         return None, "short_date"
     if not _PRICE.fullmatch(tokens[3]):
         return None, "bad_price"
-    price = Decimal(tokens[3]).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    exact = Decimal(tokens[3])
+    if abs(exact) >= Decimal(10) ** 15:
+        return None, "bad_price"
+    with localcontext() as ctx:
+        ctx.prec = 60
+        price = exact.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
     if abs(price) >= Decimal(10) ** 14:
         return None, "bad_price"
     return (tokens[0], tokens[1], tokens[2], price), None
