@@ -39,7 +39,7 @@ from tallyline.functions import logformat as lf
 from tallyline.operators import weblog
 from tallyline.operators.common import share_pct, top_k
 from tallyline.plans import versioned
-from tallyline.streaming.ingest import read_deliveries
+from tallyline.streaming.ingest import distinct_in_stream, read_deliveries
 
 DEFAULT_DEDUP_HORIZON = "1 day"
 MAX_LATENESS_SECONDS = 8 * 86400
@@ -71,7 +71,7 @@ SALE_RECORD_SCHEMA = T.StructType(
 
 def distinct_requests(requests: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
     """Each request_id once; copies arriving within ``horizon`` are dropped."""
-    return requests.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["request_id"])
+    return distinct_in_stream(requests, ["request_id"], horizon)
 
 
 def _result_dir(out_dir: str) -> str:

@@ -52,8 +52,28 @@ def read_deliveries(
     return reader.parquet(landing)
 
 
+# Copies of a key are first removed within each of this many groups of input
+# partitions, so a key delivered very many times is spread over that many
+# state tasks; the second pass then sees at most this many copies per key.
+DEDUP_SPREAD = 16
+
+
+def distinct_in_stream(rows: DataFrame, keys: list[str], horizon: str, spread: int = DEDUP_SPREAD) -> DataFrame:
+    """Each key once; copies arriving within ``horizon`` of arrival time are dropped.
+
+    Two de-duplication passes: by key and input-partition group, then by key.
+    The group is taken from the input partition, which a replayed micro-batch
+    reads the same way, so replays give the same result.
+    """
+    marked = rows.withWatermark("received_at", horizon).withColumn(
+        "_spread", F.pmod(F.spark_partition_id(), F.lit(spread))
+    )
+    first_pass = marked.dropDuplicatesWithinWatermark([*keys, "_spread"])
+    return first_pass.dropDuplicatesWithinWatermark(keys).drop("_spread")
+
+
 def _distinct_lines(lines: DataFrame, horizon: str) -> DataFrame:
-    return lines.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(parsing.LINE_KEY)
+    return distinct_in_stream(lines, parsing.LINE_KEY, horizon)
 
 
 def _start(rows: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
