@@ -157,12 +157,7 @@ def log_daily_error_rate(requests: DataFrame, min_status: int = MIN_ERROR) -> Da
 def log_top_ips_per_day(requests: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """For every UTC day, the k busiest clients: ``day, rank, ip, n_requests``."""
     day = lf.utc_day(lf.event_time("time_text"))
-    counts = (
-        requests.select(day.alias("day"), "ip")
-        .where(F.col("day").isNotNull())
-        .groupBy("day", "ip")
-        .agg(_requests())
-    )
+    counts = requests.groupBy(day.alias("day"), "ip").agg(_requests()).where(F.col("day").isNotNull())
     return top_k_per_group(counts, "day", "ip", "n_requests", k)
 
 
