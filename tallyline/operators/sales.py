@@ -300,6 +300,16 @@ def sales_monthly_totals(sales: DataFrame) -> DataFrame:
     return _finish(_totals_by(df, ["month"], with_count=True), ["month", "total", "n_sales"])
 
 
+def sales_daily_totals(sales: DataFrame) -> DataFrame:
+    """Revenue and sale count per calendar day of a strict yyyy-MM-dd date.
+
+    ``day, total, n_sales``; rows whose date_text is not such a date (NULL
+    included) form the NULL day.
+    """
+    df = sales.withColumn("day", sf.iso_date("date_text"))
+    return _finish(_totals_by(df, ["day"], with_count=True), ["day", "total", "n_sales"])
+
+
 def sales_normalized_city_totals(sales: DataFrame) -> DataFrame:
     """Revenue per city with spelling folded (``city_key, total, n_sales``).
 

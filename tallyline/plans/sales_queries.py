@@ -238,6 +238,15 @@ def sales_monthly_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.sales_monthly_totals(_sales(spark, sf_dir))
 
 
+SALES_DAILY_TOTALS_SQL = f"""
+SELECT {_ISO_DATE} AS day, {_TOTAL} AS total, COUNT(*) AS n_sales FROM shop_sales GROUP BY 1
+"""
+
+
+def sales_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.sales_daily_totals(_sales(spark, sf_dir))
+
+
 # No SQL: DuckDB's nfc_normalize and Python's NFC agree, but its trim and
 # lower differ from the documented folding on rare characters.
 def sales_normalized_city_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def test_revenue_adds_up(shop):
         sales.sales_total_by_product(shop),
         sales.sales_total_by_year_city(shop),
         sales.sales_monthly_totals(shop),
+        sales.sales_daily_totals(shop),
         sales.sales_city_product_totals(shop),
     ):
         assert _sum(part, "total") == pytest.approx(grand, rel=1e-12)
