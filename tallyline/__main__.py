@@ -9,6 +9,13 @@ or Parquet tables; outputs go to the folder given with ``--out``.
     python -m tallyline all-reports --sales-text-dir /data/exports --log-text-dir /data/logs --out /reports
     python -m tallyline archive-logs --text-dir /data/logs --out /archive/requests
     python -m tallyline merge-sales --table /feeds/shop_sales --out /tables/current_sales
+    python -m tallyline stream-logs --landing /landing/logs --out /tables/requests \\
+        --checkpoint /checkpoints/requests --every "1 minute"
+
+Stream commands (stream-logs, stream-sales, stream-hourly-counts,
+stream-status-counts, stream-error-rate, stream-top-ips, stream-city-totals)
+run until stopped with ``--every``, or catch up on what has landed and stop
+without it.
 """
 
 from __future__ import annotations
@@ -22,6 +29,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators import parsing
 from tallyline.plans import ingest, reports, upsert
 from tallyline.sources.text import scan_text_lines
+from tallyline.streaming import aggregates
+from tallyline.streaming import ingest as ingest_streams
+
+
+STREAMS = {
+    "stream-logs": ingest_streams.start_log_ingest,
+    "stream-sales": ingest_streams.start_sales_ingest,
+    "stream-hourly-counts": aggregates.start_hourly_counts,
+    "stream-status-counts": aggregates.start_status_counts,
+    "stream-error-rate": aggregates.start_error_rate,
+    "stream-top-ips": aggregates.start_top_ips,
+    "stream-city-totals": aggregates.start_city_totals,
+}
 
 
 def _lines(spark: SparkSession, text_dir: str | None, table: str | None) -> DataFrame:
@@ -49,6 +69,12 @@ def main(argv: list[str] | None = None) -> int:
     _input_args(p, "sales-")
     _input_args(p, "log-")
     p.add_argument("--out", required=True)
+    for name in STREAMS:
+        p = sub.add_parser(name)
+        p.add_argument("--landing", required=True, help="folder (or glob) where Parquet deliveries land")
+        p.add_argument("--out", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--every", help="micro-batch interval such as '1 minute'; without it, catch up and stop")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tallyline {args.command}").getOrCreate()
@@ -79,6 +105,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "merge-sales":
         updates = spark.read.parquet(args.table)
         upsert.merge_latest(spark, args.out, updates, "sale_id", "received_at")
+    elif args.command in STREAMS:
+        trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+        query = STREAMS[args.command](spark, args.landing, args.out, args.checkpoint, trigger=trigger)
+        query.awaitTermination()
+        if query.exception() is not None:
+            print(query.exception(), file=sys.stderr)
+            return 1
     return 0
 
 

@@ -28,3 +28,15 @@ def test_sales_report_from_text_folder(spark):
     assert report[("sales_total_by_city", "Lyon")] == "15.00 DH"
     quarantine = spark.read.parquet(f"{out}/lines").where("outcome = 'quarantine'").collect()
     assert [(r.file_path, r.line_no, r.reason) for r in quarantine] == [("s1/ventes.txt", 3, "bad_price")]
+
+
+def test_stream_command_catches_up_and_stops(spark):
+    from tallyline.streaming import aggregates
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    spark.read.parquet(f"{table_dir('sf0.001')}/web_requests.parquet").write.parquet(f"{root}/landing/d1")
+    args = ["stream-error-rate", "--landing", f"{root}/landing/*", "--out", f"{root}/out", "--checkpoint", f"{root}/ck"]
+    assert main(args) == 0
+    result = aggregates.read_result(spark, f"{root}/out").first()
+    distinct = spark.read.parquet(f"{root}/landing/d1").select("request_id").distinct().count()
+    assert result.n_requests == distinct
