@@ -73,6 +73,8 @@ def scan_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     blocks = blocks.select("_uri", "_block", "_first", "_before").checkpoint(eager=True)
     if blocks.count() <= MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
+    else:
+        blocks = blocks.hint("merge")
     numbered = lines.join(blocks, ["_uri", "_block"])
     return numbered.select(
         _relative(F.col("_uri"), root_path).alias("file_path"),

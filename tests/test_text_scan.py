@@ -62,7 +62,9 @@ def test_large_file_split_across_tasks(spark, monkeypatch, max_broadcast):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         df = scan_text_lines(spark, root)
-        assert df.rdd.getNumPartitions() > 1
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (max_broadcast > 0)
+        assert spark.read.text(root).rdd.getNumPartitions() > 1
         got = _rows(df)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
