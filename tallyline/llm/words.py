@@ -2,8 +2,8 @@
 
 Words are runs of bytes other than space and the ASCII controls tab to
 carriage return. A batch of texts is hashed with a few numpy passes over its
-bytes instead of one Python call per word: each word gets a 64-bit polynomial
-hash of its bytes, mixed with its length.
+bytes instead of one Python call per word: each word gets a 64-bit hash of its
+bytes and length.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import pyarrow as pa
 
 # Texts are hashed in pieces of about this many bytes, which bounds the scratch
 # arrays; a longer text is hashed in one piece of its own.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
+_LOW_BYTES = np.array([(1 << (8 * i)) - 1 for i in range(8)] + [(1 << 64) - 1], np.uint64)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -34,30 +35,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODE = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BASE = 0xD1342543DE82EF95
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, up to n."""
-    global _powers
-    if len(_powers[0]) <= n:
-        size = max(n + 1, PIECE_BYTES)
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            tables.append(np.cumprod(table, dtype=np.uint64))
-        if size > 4 * PIECE_BYTES:  # a rare very long text: do not keep its tables
-            return tables[0], tables[1]
-        _powers = (tables[0], tables[1])
-    return _powers
-
-
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the n+1 offsets of its texts; null is an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -74,25 +56,50 @@ def pieces(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of every span, read eight at a time."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    length = ends - starts
+    hashes = mix64(length.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    part, at, left = np.arange(len(starts)), starts, length
+    while len(part):
+        chunk = eight[at] & _LOW_BYTES[np.minimum(left, 8)]
+        if len(part) == len(hashes):
+            hashes = mix64(hashes + chunk)
+        else:
+            hashes[part] = mix64(hashes[part] + chunk)
+        more = np.flatnonzero(left > 8)
+        part, at, left = part[more], at[more] + 8, left[more] - 8
+    return hashes
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the index of its first word (n+1 entries)."""
+    space = np.ones(len(data) + 2, bool)
+    np.take(IS_SPACE, data, out=space[1:-1])
+    begin = space[:-1] & ~space[1:]
+    end = ~space[:-1] & space[1:]
+    joints = offsets[1:-1]
+    touching = joints[~space[joints] & ~space[joints + 1]] if len(joints) else joints
+    begin[touching] = True
+    end[touching] = True
+    starts, ends = np.flatnonzero(begin), np.flatnonzero(end)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the index of its first word (n+1 entries)."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~_IS_SPACE[data]
-    edge = np.zeros(n + 1, bool)
-    edge[offsets] = True
-    begin = word & (edge[:-1] | ~np.concatenate(([False], word[:-1])))
-    end = word & (edge[1:] | ~np.concatenate((word[1:], [False])))
-    starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    powers, inverse = _power_tables(n)
-    codes = _BYTE_CODE[_LOWER[data] if lower else data]
-    codes *= powers[:n]
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(codes, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * inverse[starts]
-    hashes += (ends - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return mix64(hashes), np.searchsorted(starts, offsets)
+    starts, ends, first = word_spans(data, offsets)
+    return span_hashes(_LOWER[data] if lower else data, starts, ends), first
+
+
+def shingle_hashes(words: np.ndarray, run: int) -> np.ndarray:
+    """Hash of every run of ``run`` words in a row."""
+    mixed = np.full(len(words) - run + 1, run, np.uint64)
+    for i in range(run):
+        mixed = mixed * np.uint64(0x9FB21C651E98DF25) + words[i: len(words) - run + 1 + i]
+    return mix64(mixed)
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -102,8 +109,4 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """
     if not len(words):
         return words
-    run = min(size, len(words))
-    mixed = np.full(len(words) - run + 1, run, np.uint64)
-    for i in range(run):
-        mixed = mixed * np.uint64(0x9FB21C651E98DF25) + words[i: len(words) - run + 1 + i]
-    return np.unique(mix64(mixed))
+    return np.unique(shingle_hashes(words, min(size, len(words))))
