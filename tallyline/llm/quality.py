@@ -147,18 +147,19 @@ def assess(docs: DataFrame, *kept: str) -> DataFrame:
     measured = write_table(measure(docs, *kept), new_run_dir(docs.sparkSession, "quality"))
     references = language_references(measured)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    nearest = F.lit(None).cast("struct<w:double,c:double>")
+    nearest = F.lit(None).cast("struct<word_distance:double,character_distance:double>")
     if references:
         each = [
-            F.struct(_distance(F.col("common"), words).alias("w"), _distance(F.col("characters"), characters).alias("c"))
+            F.struct(_distance(F.col("common"), words).alias("word_distance"), _distance(F.col("characters"), characters).alias("character_distance"))
             for characters, words in references
         ]
         nearest = F.when(F.col("n_words") >= LEAST_WORDS_TO_COMPARE, F.array_min(F.array(*each)))
-    strange = (F.col("nearest.w") > MOST_WORD_DISTANCE) | (F.col("nearest.c") > MOST_CHARACTER_DISTANCE)
-    return measured.withColumn("base_failed", failed).withColumn("nearest", nearest).select(
+    # inline() of one struct makes plain columns of the distances, so that each is worked out once.
+    judged = measured.select("*", failed.alias("base_failed"), F.inline(F.array(nearest)))
+    strange = (F.col("word_distance") > MOST_WORD_DISTANCE) | (F.col("character_distance") > MOST_CHARACTER_DISTANCE)
+    return judged.select(
         "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).alias("kept"),
-        F.col("nearest.c").alias("character_distance"), F.col("nearest.w").alias("word_distance"),
+        (~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).alias("kept"), "character_distance", "word_distance",
     )
 
 
