@@ -166,14 +166,15 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         "name", "component", "copies", "unit", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
 
-    def compare(rows: pa.Table) -> pa.Table:
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
         """Links counted per vector, and a name that all connected vectors of these blocks share; each pair of blocks once."""
         names, first = np.unique(rows["name"].to_numpy(), return_index=True)
         own, copies = rows["own"].to_numpy()[first], rows["copies"].to_numpy()[first]
         unit = rows["unit"].combine_chunks().take(pa.array(first)).flatten().to_numpy().reshape(len(first), -1)
         linked = unit @ unit.T >= cosine
         np.fill_diagonal(linked, False)
-        count = linked & (own[:, None] != own) if len(np.unique(own)) > 1 else linked
+        _, low, high = (k.as_py() for k in key)
+        count = linked if low == high else linked & (own[:, None] != own)
         group = np.arange(len(names))
         while True:
             joined = np.minimum(group, np.where(linked, group, len(names)).min(1))
