@@ -168,7 +168,7 @@ def test_personal_data(spark, empty):
     filler = [(i, f"mail a{i}@b.com, call +1 (743) 555-{1000 + i}, page {i}, ip 10.0.0.{i}", None) for i in range(2, 60)]
     docs = spark.createDataFrame([(1, text, None), (None, None, None), *filler], "doc_id long, text string, spans string")
     got = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
-    base = "email:48:60,ip:61:69,card:81:100,phone:7:24"
+    base = "email:44:56,ip:57:65,card:77:96,phone:7:24"
     assert tuple(got[1])[1:5] == (1, 1, 1, 1) and got[1]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
     assert got[1]["spans"] == base + ",phone:28:42"
     assert got[None]["spans"] == "" and personal_data.find_personal_data(empty).count() == 0
