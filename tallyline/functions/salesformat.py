@@ -57,10 +57,20 @@ def sale_tokens(value: Column | str = "value") -> Column:
 def parse_price(token: Column) -> Column:
     """Price token as decimal(18,4), rounded half away from zero.
 
-    NULL when the token is not a plain decimal number or its magnitude does not
-    fit below 10^14.
+    NULL when the token is not a plain decimal number or its rounded magnitude
+    does not fit below 10^14. A number whose exponent outweighs all its digits
+    is decided from the exponent alone, since expanding it could take for ever.
     """
-    return F.when(token.rlike(PRICE_PATTERN), token.try_cast(PRICE_TYPE))
+    exponent = F.regexp_extract(token, r"[eE]([+-]?\d+)$", 1)
+    power = exponent.try_cast("int")
+    far = F.length(token) + 20
+    zero = F.lit(0).cast(PRICE_TYPE)
+    return (
+        F.when(~token.rlike(PRICE_PATTERN), F.lit(None).cast(PRICE_TYPE))
+        .when(token.rlike(r"^[+-]?[0.]+([eE]|$)"), zero)
+        .when((exponent != "") & (power.isNull() | (F.abs(power.cast("long")) > far)), F.when(exponent.startswith("-"), zero))
+        .otherwise(token.try_cast(PRICE_TYPE))
+    )
 
 
 def sale_fields(value: Column | str = "value") -> list[Column]:
