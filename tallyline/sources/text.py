@@ -1,16 +1,15 @@
-"""Distributed reading of UTF-8 text files into numbered lines.
+"""Distributed reading of UTF-8 text files into lines.
 
 ``scan_text_lines`` gives one row per line, blank lines included, with the
 file it came from (relative to the folder read) and its 1-based position in
-that file. Lines are split on LF only; a CR right before the LF is removed, any
-other character is kept.
-
-Large files are split across tasks. Each task numbers its lines locally, and a
-small table of line counts per file block turns those into positions in the
-file. That table has one row per block (about one per 128 MB of text), is
-checkpointed to the shared checkpoint folder, and is broadcast to the line
-scan when its row count is at most ``MAX_BROADCAST_BLOCKS``; beyond that the
-lines are joined to it with a shuffle join instead.
+that file. ``read_text_lines`` gives the lines alone, for jobs that need no
+positions. Lines are split on LF only; one CR right before the LF is removed,
+any other character is kept, except that Spark's reader drops a byte-order
+mark at the start of a file.
+
+Large files are split across tasks. To number lines, the text is read once and
+stored with each line's file block and place; a table of line counts per block
+(one row per 128 MB or so of text) then turns those into positions in the file.
 """
 
 from __future__ import annotations
@@ -18,11 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.plans.workspace import shared_root
-
-# Largest block table that is broadcast: about 150 bytes per block, so some
-# 30 MB, covering roughly 25 TB of text at 128 MB per block.
-MAX_BROADCAST_BLOCKS = 200_000
+from tallyline.plans.outputs import write_table
+from tallyline.plans.workspace import new_run_dir
 
 
 def _root_path(spark: SparkSession, root: str) -> str:
@@ -41,43 +37,45 @@ def _relative(uri: F.Column, root_path: str) -> F.Column:
     return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
 
 
+def _read(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", pattern).text(root)
+
+
+def _line() -> F.Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("value")
+
+
+def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Every line of the text files under ``root`` as ``value``, without positions, in one lazy pass."""
+    return _read(spark, root, pattern).select(_line())
+
+
 def scan_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Every line of the text files under ``root`` as (file_path, line_no, value).
 
     ``pattern`` selects files recursively below ``root`` (default: all).
-    Compressed files (gzip, bzip2) are read transparently.
+    Compressed files (gzip, bzip2) are read transparently. The lines are
+    written once to the session's shared folder and numbered from there, so
+    how Spark splits the files never matters to a later read.
     """
     root_path = _root_path(spark, root)
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .text(root)
-    )
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.regexp_replace("value", "\r$", "").alias("value"),
-    )
-    # Lines of one file block are read in order by one task, so their ids are
-    # consecutive; the first id and the count of every block locate its lines.
-    blocks = lines.groupBy("_uri", "_block").agg(
-        F.min("_pos").alias("_first"), F.count("*").alias("_n")
-    )
-    per_file = Window.partitionBy("_uri").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
+    lines = write_table(
+        _read(spark, root, pattern).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            _line(),
+        ),
+        new_run_dir(spark, "text-lines"),
     )
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
-    shared_root(spark)
-    blocks = blocks.select("_uri", "_block", "_first", "_before").checkpoint(eager=True)
-    if blocks.count() <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
-    else:
-        blocks = blocks.hint("merge")
-    numbered = lines.join(blocks, ["_uri", "_block"])
-    return numbered.select(
-        _relative(F.col("_uri"), root_path).alias("file_path"),
-        (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias("line_no"),
+    # Lines of one file block are read in order by one task, so their places are
+    # consecutive; the first place and the count of every block locate its lines.
+    blocks = lines.groupBy("uri", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("uri", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(blocks, ["uri", "block"]).select(
+        _relative(F.col("uri"), root_path).alias("file_path"),
+        (F.col("place") - F.col("first") + F.col("before") + 1).cast("bigint").alias("line_no"),
         "value",
     )

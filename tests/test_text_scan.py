@@ -6,10 +6,7 @@ import gzip
 import os
 import tempfile
 
-import pytest
-
-from tallyline.sources import text
-from tallyline.sources.text import scan_text_lines
+from tallyline.sources.text import read_text_lines, scan_text_lines
 
 
 def _write(root: str, rel: str, data: bytes) -> None:
@@ -51,9 +48,14 @@ def test_pattern_selects_files(spark):
     assert _rows(scan_text_lines(spark, root, "*.log")) == [("x.log", 1, "1")]
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_large_file_split_across_tasks(spark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(text, "MAX_BROADCAST_BLOCKS", max_broadcast)
+def test_only_one_carriage_return_is_removed(spark):
+    root = tempfile.mkdtemp(prefix="scan-")
+    _write(root, "x.log", "x\r\r\ny\r\u2028\n".encode())
+    assert _rows(scan_text_lines(spark, root)) == [("x.log", 1, "x\r"), ("x.log", 2, "y\r\u2028")]
+    assert sorted(r.value for r in read_text_lines(spark, root).collect()) == ["x\r", "y\r\u2028"]
+
+
+def test_split_settings_may_change_before_the_lines_are_used(spark):
     root = tempfile.mkdtemp(prefix="scan-")
     lines = [f"line {i} " + "x" * (i % 37) for i in range(20000)]
     _write(root, "big.log", ("\n".join(lines) + "\n").encode())
@@ -61,12 +63,9 @@ def test_large_file_split_across_tasks(spark, monkeypatch, max_broadcast):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        df = scan_text_lines(spark, root)
-        plan = df._jdf.queryExecution().executedPlan().toString()
-        assert ("BroadcastHashJoin" in plan) == (max_broadcast > 0)
         assert spark.read.text(root).rdd.getNumPartitions() > 1
-        got = _rows(df)
+        df = scan_text_lines(spark, root)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     expected = sorted([("big.log", i + 1, v) for i, v in enumerate(lines)] + [("small.log", 1, "s1"), ("small.log", 2, "s2")])
-    assert got == expected
+    assert _rows(df) == expected
