@@ -25,22 +25,28 @@ def version_path(root: str, number: int, prefix: str = "version=") -> str:
 
 def complete_versions(spark: SparkSession, root: str, prefix: str = "version=") -> list[int]:
     """Numbers of the complete versions below ``root``, oldest first."""
+    found, newest = [], _newest(spark, root, prefix)
+    while newest is not None:
+        found.append(newest)
+        newest = _newest(spark, root, prefix, newest)
+    return found[::-1]
+
+
+def _newest(spark: SparkSession, root: str, prefix: str, below: float = float("inf")) -> int | None:
+    """The newest complete version under ``below``: one listing, and a check of the newest few only."""
     fs, hroot, jvm = _hadoop_fs(spark, root)
     if not fs.exists(hroot):
-        return []
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
+    for number in sorted((int(n[len(prefix):]) for n in names if n.startswith(prefix)), reverse=True):
+        if number < below and fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(root, number, prefix), "_SUCCESS")):
+            return number
+    return None
 
 
 def latest_before(spark: SparkSession, root: str, number: int, prefix: str = "version=") -> int | None:
     """The newest complete version below ``number``, if any."""
-    older = [v for v in complete_versions(spark, root, prefix) if v < number]
-    return older[-1] if older else None
+    return _newest(spark, root, prefix, number)
 
 
 def read_version(spark: SparkSession, root: str, number: int, prefix: str = "version=") -> DataFrame:
@@ -49,8 +55,8 @@ def read_version(spark: SparkSession, root: str, number: int, prefix: str = "ver
 
 def read_latest(spark: SparkSession, root: str, prefix: str = "version=") -> DataFrame | None:
     """The newest complete version, or None when nothing was written yet."""
-    done = complete_versions(spark, root, prefix)
-    return read_version(spark, root, done[-1], prefix) if done else None
+    newest = _newest(spark, root, prefix)
+    return None if newest is None else read_version(spark, root, newest, prefix)
 
 
 def write_version(df: DataFrame, root: str, number: int, prefix: str = "version=") -> DataFrame:
@@ -61,3 +67,23 @@ def write_version(df: DataFrame, root: str, number: int, prefix: str = "version=
     because a retried batch recomputes the same rows.
     """
     return write_table(df, version_path(root, number, prefix), replace=True)
+
+
+class Versions:
+    """Writes versions one after the other and removes its own old ones.
+
+    Only versions that this object wrote are removed, and the newest ``keep``
+    stay, so a reader of the current version has time to finish.
+    """
+
+    def __init__(self, root: str, keep: int = 10):
+        self._root, self._keep, self._written = root, keep, []
+
+    def write(self, df: DataFrame, number: int) -> DataFrame:
+        stored = write_version(df, self._root, number)
+        if number not in self._written:
+            self._written.append(number)
+        while len(self._written) > self._keep:
+            fs, path, _ = _hadoop_fs(df.sparkSession, version_path(self._root, self._written.pop(0)))
+            fs.delete(path, True)
+        return stored

@@ -7,23 +7,19 @@ as a new numbered version of its output table (see
 ``tallyline.plans.versioned``). ``read_result`` returns the newest complete
 version.
 
-Hourly, status and error-rate counts use a first-seen aggregate per request
-(``first_seen_requests``) whose partial step collapses copies inside each task;
+Every request job drops repeated request_ids first and counts what is left;
 each batch adds its new requests to the previous small totals table. The top
-clients keep their counts in a streaming aggregate after a streaming
-de-duplication.
+clients keep their counts in a streaming aggregate.
 
 Exactly once: a micro-batch that is replayed after a failure writes the same
 version again, replacing it; the checkpoint holds source offsets and state, so
 a stop and a restart from it never count a row twice.
 
-State stays bounded where the data allows it: redelivered copies share their
-``received_at``, so de-duplication only remembers keys for ``dedup_horizon``
-of arrival time. Per-hour and per-status counts have few keys. Per-client
-counts grow with the number of clients, and the sales job remembers the
-versions of every sale; for very large histories use the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``). No job runs
-Python per row or per key: all state lives in Spark's own aggregates.
+Rows count whenever they arrive, so the state store remembers every request_id,
+the requests of every client and the versions of every sale; for large
+histories use the disk-backed RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``). No job runs Python per row
+or per key: all state lives in Spark's own operators.
 """
 
 from __future__ import annotations
@@ -41,7 +37,6 @@ from tallyline.operators.common import share_pct, top_k
 from tallyline.plans import versioned
 from tallyline.streaming.ingest import distinct_in_stream, read_deliveries
 
-DEFAULT_DEDUP_HORIZON = "1 day"
 MAX_LATENESS_SECONDS = 8 * 86400
 
 REQUEST_SCHEMA = T.StructType(
@@ -69,9 +64,9 @@ SALE_RECORD_SCHEMA = T.StructType(
 )
 
 
-def distinct_requests(requests: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Each request_id once; copies arriving within ``horizon`` are dropped."""
-    return distinct_in_stream(requests, ["request_id"], horizon)
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request_id once."""
+    return distinct_in_stream(requests, ["request_id"])
 
 
 def _result_dir(out_dir: str) -> str:
@@ -79,8 +74,10 @@ def _result_dir(out_dir: str) -> str:
 
 
 def _versioned_sink(out_dir: str, finish: Callable[[DataFrame, int], DataFrame]):
+    results = versioned.Versions(_result_dir(out_dir))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(finish(batch, batch_id), _result_dir(out_dir), batch_id)
+        results.write(finish(batch, batch_id), batch_id)
 
     return write
 
@@ -107,32 +104,8 @@ def read_result(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return versioned.read_latest(spark, _result_dir(out_dir))
 
 
-def _request_stream(spark: SparkSession, landing: str, horizon: str, max_files: int | None) -> DataFrame:
-    return distinct_requests(read_deliveries(spark, landing, REQUEST_SCHEMA, max_files), horizon)
-
-
-def first_seen_requests(requests: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Requests keyed by (request_id, received_at), for update mode.
-
-    A streaming aggregate (partial step before the shuffle, so any number of
-    copies of one request collapse inside each task) that records the first
-    and the last micro-batch in which each request appeared. In update mode a
-    batch emits the requests it touched; those with ``first_batch ==
-    last_batch`` are new. Copies share their received_at, so state is dropped
-    once the watermark passes it.
-    """
-    tagged = requests.withColumn("_batch", F.unix_millis(F.current_timestamp()))
-    return (
-        tagged.withWatermark("received_at", horizon)
-        .groupBy("request_id", "received_at")
-        .agg(
-            F.min("_batch").alias("first_batch"),
-            F.max("_batch").alias("last_batch"),
-            F.first("ip").alias("ip"),
-            F.first("time_text").alias("time_text"),
-            F.first("status").alias("status"),
-        )
-    )
+def _request_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
+    return distinct_requests(read_deliveries(spark, landing, REQUEST_SCHEMA, max_files))
 
 
 def _start_running_totals(
@@ -144,7 +117,6 @@ def _start_running_totals(
     keys: list[str],
     present: Callable[[DataFrame], DataFrame],
     trigger: dict | None,
-    horizon: str,
     max_files: int | None,
 ) -> StreamingQuery:
     """Counts over distinct requests, kept as versions of a small totals table.
@@ -153,22 +125,21 @@ def _start_running_totals(
     count columns), adds them to the previous totals version and writes the
     next one; ``present`` shapes the stored totals into the published result.
     """
-    seen = first_seen_requests(read_deliveries(spark, landing, REQUEST_SCHEMA, max_files), horizon)
 
-    def finish(touched: DataFrame, batch_id: int) -> DataFrame:
-        new = touched.where(F.col("first_batch") == F.col("last_batch"))
+    def finish(new: DataFrame, batch_id: int) -> DataFrame:
         counts = count_batch(new)
         measures = [c for c in counts.columns if c not in keys]
-        prev = versioned.latest_before(touched.sparkSession, totals_dir, batch_id)
+        prev = versioned.latest_before(new.sparkSession, totals_dir, batch_id)
         if prev is not None:
-            counts = versioned.read_version(touched.sparkSession, totals_dir, prev).unionByName(counts)
+            counts = versioned.read_version(new.sparkSession, totals_dir, prev).unionByName(counts)
         grouped = counts.groupBy(*keys) if keys else counts.groupBy()
         totals = grouped.agg(*(F.sum(m).cast("bigint").alias(m) for m in measures))
-        stored = versioned.write_version(totals, totals_dir, batch_id)
+        stored = kept.write(totals, batch_id)
         return present(stored)
 
     totals_dir = f"{out_dir}/totals"
-    return _start(seen, "update", out_dir, checkpoint, finish, trigger)
+    kept = versioned.Versions(totals_dir)
+    return _start(_request_stream(spark, landing, max_files), "append", out_dir, checkpoint, finish, trigger)
 
 
 def _request_counts() -> list[Column]:
@@ -181,7 +152,6 @@ def start_hourly_counts(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
     max_lateness_seconds: int = MAX_LATENESS_SECONDS,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -202,7 +172,7 @@ def start_hourly_counts(
 
     return _start_running_totals(
         spark, landing, out_dir, checkpoint, count_batch, ["hour"], lambda t: t,
-        trigger, dedup_horizon, max_files_per_trigger,
+        trigger, max_files_per_trigger,
     )
 
 
@@ -212,7 +182,6 @@ def start_error_rate(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Overall ``n_requests, n_errors, error_pct`` over all distinct requests so far."""
@@ -222,7 +191,7 @@ def start_error_rate(
 
     return _start_running_totals(
         spark, landing, out_dir, checkpoint, lambda new: new.agg(*_request_counts()), [], present,
-        trigger, dedup_horizon, max_files_per_trigger,
+        trigger, max_files_per_trigger,
     )
 
 
@@ -232,7 +201,6 @@ def start_status_counts(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running ``status, status_class, n_requests, pct`` over distinct requests."""
@@ -242,7 +210,7 @@ def start_status_counts(
 
     return _start_running_totals(
         spark, landing, out_dir, checkpoint, count_batch, ["status"], weblog.status_distribution,
-        trigger, dedup_horizon, max_files_per_trigger,
+        trigger, max_files_per_trigger,
     )
 
 
@@ -253,7 +221,6 @@ def start_top_ips(
     checkpoint: str,
     k: int = weblog.DEFAULT_K,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """A ranking of the k busiest clients (``rank, ip, n_requests``), replaced each batch.
@@ -263,7 +230,7 @@ def start_top_ips(
     previous ranking (with changed counts applied) and the changed clients;
     no batch ever handles the full client table.
     """
-    requests = _request_stream(spark, landing, dedup_horizon, max_files_per_trigger)
+    requests = _request_stream(spark, landing, max_files_per_trigger)
     counts = requests.groupBy("ip").agg(F.count("*").alias("n_requests"))
 
     def finish(changed: DataFrame, batch_id: int) -> DataFrame:
@@ -302,18 +269,19 @@ def sale_deltas(changed: DataFrame) -> DataFrame:
     before = F.filter("versions", lambda v: v["batch_ts"] < now)
     new = F.array_max(F.transform("versions", _version))
     old = F.array_max(F.transform(before, _version))
-    per_sale = changed.select(new.alias("new"), old.alias("old"))
 
-    def side(version: str, sign: int) -> DataFrame:
-        v = F.col(version)
-        return per_sale.where(v.isNotNull()).select(
+    def side(v: Column, sign: int) -> Column:
+        return F.struct(
+            v.isNotNull().alias("known"),
             v["city"].alias("city"),
             (F.coalesce(v["units"], F.lit(0)) * sign).cast("decimal(38,0)").alias("d_units"),
             F.when(v["units"].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("d_priced"),
             F.lit(sign).cast("bigint").alias("d_sales"),
         )
 
-    return side("new", 1).unionByName(side("old", -1))
+    # Both sides in one array, so that the batch and its state are read once.
+    sides = changed.select(new.alias("new"), old.alias("old")).select(F.inline(F.array(side(F.col("new"), 1), side(F.col("old"), -1))))
+    return sides.where("known").drop("known")
 
 
 def start_city_totals(

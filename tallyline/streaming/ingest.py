@@ -13,9 +13,10 @@ continues where the last committed batch ended, so no line is lost or written
 twice. Readers must read the table root (``read_ingested``), which honours the
 sink log, never a partition folder directly.
 
-De-duplication state is bounded: a key is remembered for ``dedup_horizon``
-after its arrival time (``received_at``); copies of a line delivered within
-that horizon are dropped.
+Nothing is too late: a line counts whenever it is delivered, and a copy is
+dropped however long after the first it comes. For that, the key of every line
+stays in the state store; for long histories use the disk-backed RocksDB
+provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_DEDUP_HORIZON = "30 days"
 VALID = "valid"
 QUARANTINE = "quarantine"
 
@@ -58,22 +58,19 @@ def read_deliveries(
 DEDUP_SPREAD = 16
 
 
-def distinct_in_stream(rows: DataFrame, keys: list[str], horizon: str, spread: int = DEDUP_SPREAD) -> DataFrame:
-    """Each key once; copies arriving within ``horizon`` of arrival time are dropped.
+def distinct_in_stream(rows: DataFrame, keys: list[str], spread: int = DEDUP_SPREAD) -> DataFrame:
+    """Each key once, whatever the order and delay in which copies arrive.
 
     Two de-duplication passes: by key and input-partition group, then by key.
     The group is taken from the input partition, which a replayed micro-batch
     reads the same way, so replays give the same result.
     """
-    marked = rows.withWatermark("received_at", horizon).withColumn(
-        "_spread", F.pmod(F.spark_partition_id(), F.lit(spread))
-    )
-    first_pass = marked.dropDuplicatesWithinWatermark([*keys, "_spread"])
-    return first_pass.dropDuplicatesWithinWatermark(keys).drop("_spread")
+    marked = rows.withColumn("_spread", F.pmod(F.spark_partition_id(), F.lit(spread)))
+    return marked.dropDuplicates([*keys, "_spread"]).dropDuplicates(keys).drop("_spread")
 
 
-def _distinct_lines(lines: DataFrame, horizon: str) -> DataFrame:
-    return distinct_in_stream(lines, parsing.LINE_KEY, horizon)
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    return distinct_in_stream(lines, parsing.LINE_KEY)
 
 
 def _start(rows: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -105,7 +102,6 @@ def start_log_ingest(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting access-log lines from ``landing`` into ``out_dir``.
@@ -114,7 +110,7 @@ def start_log_ingest(
     process what is available, then stop).
     """
     lines = read_deliveries(spark, landing, LINE_SCHEMA, max_files_per_trigger)
-    rows = log_lines_outcome(_distinct_lines(lines, dedup_horizon))
+    rows = log_lines_outcome(_distinct_lines(lines))
     return _start(rows, out_dir, checkpoint, trigger)
 
 
@@ -137,12 +133,11 @@ def start_sales_ingest(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting sales export lines from ``landing`` into ``out_dir``."""
     lines = read_deliveries(spark, landing, LINE_SCHEMA, max_files_per_trigger)
-    rows = sales_lines_outcome(_distinct_lines(lines, dedup_horizon))
+    rows = sales_lines_outcome(_distinct_lines(lines))
     return _start(rows, out_dir, checkpoint, trigger)
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_equal, table_dir
+from table_support import rows_equal, table_dir
 from tallyline.functions import logformat as lf
 from tallyline.operators import parsing, weblog
 from tallyline.operators.versions import sales_total_by_city_current
@@ -18,7 +18,7 @@ FOLDER = "odd"
 
 
 def _deliver_and_run(spark, table, start_job, n=4):
-    """Land n slices of ``table`` in received_at order; run the job after half and after all."""
+    """Land n slices of ``table``, the newest first; run the job after half and after all."""
     run = tempfile.mkdtemp(prefix="stream-")
     landing, out, checkpoint = f"{run}/landing", f"{run}/out", f"{run}/checkpoint"
     # Slices hold consecutive received_at values; equal values share a slice.
@@ -26,6 +26,7 @@ def _deliver_and_run(spark, table, start_job, n=4):
     bounds = table.select(t.alias("t")).approxQuantile("t", [i / n for i in range(1, n)], 0.0)
     edges = [float("-inf"), *bounds, float("inf")]
     parts = [table.where((t >= F.lit(lo)) & (t < F.lit(hi))) for lo, hi in zip(edges[:-1], edges[1:])]
+    parts = parts[::-1]  # a backfill: nothing may be dropped for being old
     for i in range(n // 2):
         parts[i].write.parquet(f"{landing}/d{i:03d}")
     query = start_job(spark, f"{landing}/*", out, checkpoint)
