@@ -47,7 +47,9 @@ def split_sales_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
     """
     classified = parsing.sales_classify(lines)
     rows = classified.select(
-        *(F.col(f.name) for f in SALES_LINE_SCHEMA.fields if f.name != "outcome"),
+        "file_path", "line_no", *parsing.SALE_FIELDS,
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "reason",
         _outcome("reason"),
     )
     write_table(rows, out_dir, partition_by=["outcome"])
@@ -75,13 +77,14 @@ def archive_requests_by_day(requests: DataFrame, archive_dir: str, run_id: str)
     ``run_id``, so the returned ``day, n_requests`` counts exactly the rows this
     run wrote, read back from the archive.
 
-    Rows are sorted by day within each task before writing, so a task keeps
-    one open file at a time however many days it holds.
+    Rows are first rebalanced by day: small days share a task and a large one is
+    split over several, so the number of files follows the size of the data.
     """
     day = lf.utc_day(lf.event_time("time_text")).alias("day")
     rows = requests.select("*", F.lit(run_id).alias("run_id"), day)
     (
-        rows.sortWithinPartitions("day")
+        rows.hint("rebalance", "day")
+        .sortWithinPartitions("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
