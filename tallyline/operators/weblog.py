@@ -262,3 +262,38 @@ def log_heavy_clients(
 def web_requests_dedup(requests: DataFrame) -> DataFrame:
     """One row per request_id; redelivered copies are identical, so any is kept."""
     return requests.dropDuplicates(["request_id"])
+
+
+def log_fastest_growing_paths(requests: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Per week, the k paths whose daily request count rose most against the week before.
+
+    ``week, rank, path, prev_daily, daily, increase``: weeks start on Monday
+    (UTC); a count is divided by the days of its week that lie between the
+    first and the last event, so partial weeks compare fairly. Each request_id
+    counts once, rows without a readable time never. The first week has nothing
+    before it and is left out; equal increases go to the smaller path.
+    """
+    events = requests.dropDuplicates(["request_id"]).select(
+        lf.path_of("resource").alias("path"), lf.utc_day(lf.event_time("time_text")).alias("day")
+    ).where("day is not null")
+    days = requests.select(lf.utc_day(lf.event_time("time_text")).alias("day"))
+    span = days.select(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    first, last = span["first"], span["last"]
+
+    def monday(day: Column) -> Column:
+        return F.date_sub(day, F.weekday(day))
+
+    def daily(n: Column, week: Column) -> Column:
+        return n / (F.datediff(F.least(F.date_add(week, 6), last), F.greatest(week, first)) + 1)
+
+    week = F.col("week")
+    counts = events.groupBy("path", monday(F.col("day")).alias("week")).agg(F.count("*").alias("n"))
+    before = Window.partitionBy("path").orderBy("week")
+    follows = F.lag("week").over(before) == F.date_sub(week, 7)
+    weekly = counts.withColumn("n_before", F.when(follows, F.lag("n").over(before)).otherwise(0)).where(week > monday(first))
+    rising = weekly.select(
+        "week", "path", daily(F.col("n_before"), F.date_sub(week, 7)).alias("prev_daily"), daily(F.col("n"), week).alias("daily")
+    ).withColumn("increase", F.col("daily") - F.col("prev_daily"))
+    order = Window.partitionBy("week").orderBy(F.desc("increase"), "path")
+    ranked = rising.where("increase > 0").withColumn("rank", F.row_number().over(order).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).select("week", "rank", "path", "prev_daily", "daily", "increase")

@@ -326,3 +326,33 @@ def log_size_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def log_sample_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return approx.log_sample_requests(_requests(spark, sf_dir))
+
+
+LOG_FASTEST_GROWING_PATHS_SQL = f"""
+WITH events AS (
+  SELECT {_PATH} AS path, {_UTC_DAY} AS day
+  FROM (SELECT DISTINCT ON (request_id) * FROM web_requests) WHERE {_EVENT} IS NOT NULL
+), span AS (SELECT MIN(day) AS first, MAX(day) AS last FROM events),
+weeks AS (
+  SELECT DISTINCT CAST(date_trunc('week', day) AS DATE) AS week FROM events
+), sized AS (
+  SELECT week, date_diff('day', greatest(week, first), least(week + 6, last)) + 1 AS days, first FROM weeks, span
+), counts AS (
+  SELECT path, CAST(date_trunc('week', day) AS DATE) AS week, COUNT(*) AS n FROM events GROUP BY 1, 2
+), daily AS (
+  SELECT c.week, c.path, COALESCE(p.n / pw.days, 0.0) AS prev_daily, c.n / w.days AS daily
+  FROM counts c JOIN sized w ON w.week = c.week
+  LEFT JOIN counts p ON p.path = c.path AND p.week = c.week - 7
+  LEFT JOIN sized pw ON pw.week = c.week - 7
+  WHERE c.week > date_trunc('week', w.first)
+), ranked AS (
+  SELECT *, daily - prev_daily AS increase,
+         row_number() OVER (PARTITION BY week ORDER BY daily - prev_daily DESC, path) AS rank
+  FROM daily WHERE daily > prev_daily
+)
+SELECT week, rank, path, prev_daily, daily, increase FROM ranked WHERE rank <= 5
+"""
+
+
+def log_fastest_growing_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return weblog.log_fastest_growing_paths(_requests(spark, sf_dir))
