@@ -1,26 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["access_lines", "sale_text", "shop_sales", "web_requests"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,44 +23,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None) if v.utcoffset().total_seconds() == 0 else v
-    return v
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
-    return a == b
-
-
-def _sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def rows_equal(spark_rows, duck_rows, ordered: bool = False) -> tuple[bool, str]:
-    left = [tuple(_norm(v) for v in r) for r in spark_rows]
-    right = [tuple(_norm(v) for v in r) for r in duck_rows]
-    if len(left) != len(right):
-        return False, f"row counts differ: spark {len(left)} vs sql {len(right)}"
-    if not ordered:
-        left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
-    for a, b in zip(left, right):
-        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
-            return False, f"first difference: spark {a} vs sql {b}"
-    return True, ""

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.operators import approx, sales, weblog
 from tallyline.sources import tables
 

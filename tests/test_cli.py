@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.__main__ import main
 
 

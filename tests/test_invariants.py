@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.operators import parsing, sales, weblog
 from tallyline.operators.versions import current_sales, sales_total_by_city_current
 from tallyline.sources import tables

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from pyspark.sql import Row
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.functions.logformat import LOG_PATTERN
 from tallyline.operators import parsing
 from tallyline.sources import tables

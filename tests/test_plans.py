@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.plans import log_queries, sales_queries, text_queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")

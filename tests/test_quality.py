@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.operators import quality, sales
 from tallyline.sources import tables
 

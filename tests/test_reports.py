@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dir
+from table_support import table_dir
 from tallyline.operators import parsing, sales, weblog
 from tallyline.plans import reports
 from tallyline.sources import tables

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for, rows_equal, table_dir
+from table_support import duck_for, rows_equal, table_dir
 from tallyline.plans import log_queries, sales_queries, text_queries
 
 MODULES = [sales_queries, log_queries, text_queries]
