@@ -30,7 +30,7 @@ LEAST_WORDS = 5
 # Words are counted in this many classes by hash, however many there are.
 RARITY_CLASSES = 1 << 16
 ENTRIES_PER_TASK = 2_000_000
-BLOCK_LINES = 1000
+BLOCK_LINES = 20_000
 BROADCAST_ROWS = 1_000_000
 _NO_ID = -(1 << 63)  # stands for a null doc_id
 
@@ -109,22 +109,34 @@ def candidates(rows: np.ndarray, percent: int) -> np.ndarray:
     return links_within_runs(word, name, near)
 
 
-def later_matches(sets: list[np.ndarray], percent: int) -> list[int]:
-    """Indexes of the sorted word sets that are similar to one before them."""
-    size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    words, owner = np.concatenate(sets), owner
-    order = np.argsort(words, kind="stable")
-    words, owner = words[order], owner[order]
-    left, found = np.searchsorted(words, np.concatenate(sets)), []
-    right = np.searchsorted(words, np.concatenate(sets), "right")
-    first = np.concatenate(([0], np.cumsum(size)))
-    for i in range(1, len(sets)):
-        holders = [owner[a:b] for a, b in zip(left[first[i]: first[i + 1]].tolist(), right[first[i]: first[i + 1]].tolist())]
-        common = np.bincount(np.concatenate(holders), minlength=len(sets))[:i]
-        if (100 * common >= percent * (size[:i] + size[i] - common)).any():
-            found.append(i)
-    return found
+def later_matches(lines: list[np.ndarray], percent: int) -> list[int]:
+    """Indexes of the lines that are similar to one before them; their words run from rare to frequent."""
+    size = np.array([len(x) for x in lines])
+    first, words = np.concatenate(([0], np.cumsum(size))), np.concatenate(lines)
+    every = Lines(size, size, np.arange(len(lines)), first, words)
+    word, placed, line, signature = entries(every, percent)
+    order = np.lexsort((line, word))
+    word, line, signature = word[order], line[order], signature[order].view(np.uint64)
+    sets: dict[int, set[int]] = {}
+    matched = np.zeros(len(lines), bool)
+    active, step = np.arange(len(word)), 1
+    while len(active):
+        active = active[active + step < len(word)]
+        active = active[word[active] == word[active + step]]
+        a = active[~matched[line[active + step]]]
+        b = a + step
+        both = size[line[a]] + size[line[b]]
+        most = (both - np.bitwise_count(signature[a] ^ signature[b])) // 2
+        near = 100 * np.minimum(most, np.minimum(size[line[a]], size[line[b]])) >= percent * (both - most)
+        for i, j in zip(line[a[near]].tolist(), line[b[near]].tolist()):
+            if not matched[j]:
+                for k in (i, j):
+                    if k not in sets:
+                        sets[k] = set(lines[k].tolist())
+                common = len(sets[i] & sets[j])
+                matched[j] = 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common)
+        step += 1
+    return np.flatnonzero(matched).tolist()
 
 
 def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -198,7 +210,7 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             for lines in read_lines(batch.column("text"), rarity):
                 for i, (text, name) in enumerate(zip(lines.text.tolist(), lines.name.tolist())):
                     if w := wanted[text].pop(name, None):
-                        words = np.sort(lines.words[lines.first[i]: lines.first[i + 1]]).view(np.int64)
+                        words = lines.words[lines.first[i]: lines.first[i + 1]].view(np.int64)
                         found.append(w | {"doc_key": keys[text], "number": int(lines.number[i]), "words": words})
             yield pa.RecordBatch.from_pylist(found, schema=_FETCHED)
 
