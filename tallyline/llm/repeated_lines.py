@@ -31,6 +31,8 @@ LEAST_WORDS = 5
 RARITY_CLASSES = 1 << 16
 ENTRIES_PER_TASK = 2_000_000
 BLOCK_LINES = 20_000
+# So few lines are compared pair by pair.
+FEW_LINES = 16
 BROADCAST_ROWS = 1_000_000
 _NO_ID = -(1 << 63)  # stands for a null doc_id
 
@@ -111,6 +113,14 @@ def candidates(rows: np.ndarray, percent: int) -> np.ndarray:
 
 def later_matches(lines: list[np.ndarray], percent: int) -> list[int]:
     """Indexes of the lines that are similar to one before them; their words run from rare to frequent."""
+
+    def similar(a: set[int], b: set[int]) -> bool:
+        common = len(a & b)
+        return 100 * common >= percent * (len(a) + len(b) - common)
+
+    if len(lines) <= FEW_LINES:
+        few = [set(x.tolist()) for x in lines]
+        return [j for j in range(1, len(few)) if any(similar(few[i], few[j]) for i in range(j))]
     size = np.array([len(x) for x in lines])
     first, words = np.concatenate(([0], np.cumsum(size))), np.concatenate(lines)
     every = Lines(size, size, np.arange(len(lines)), first, words)
@@ -133,8 +143,7 @@ def later_matches(lines: list[np.ndarray], percent: int) -> list[int]:
                 for k in (i, j):
                     if k not in sets:
                         sets[k] = set(lines[k].tolist())
-                common = len(sets[i] & sets[j])
-                matched[j] = 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common)
+                matched[j] = similar(sets[i], sets[j])
         step += 1
     return np.flatnonzero(matched).tolist()
 
