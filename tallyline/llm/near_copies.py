@@ -4,9 +4,11 @@ Two documents are linked if the Jaccard similarity of their n-gram sets
 reaches a threshold. Such sets differ in few elements, so if each is cut into
 more ranges than that, some range is equal in both. Sets are therefore put
 into tiles by band of size and content of a range; documents that meet in no
-tile cannot be linked. Those that do are compared in blocks: the differing
-bits of hashed bitmaps bound the overlap from above, and what may still reach
-the threshold is intersected exactly.
+tile cannot be linked. Those that do are first compared by small bitmaps of a
+part of each set, which keeps apart documents that only share a phrase. The
+groups left are compared in blocks: the differing bits of hashed bitmaps bound
+the overlap from above, and what may still reach the threshold is intersected
+exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.runs import pack, packed_schema, unpack
+from tallyline.llm.runs import links_within_runs, pack, packed_schema, unpack
 from tallyline.llm.words import mix64, pieces, shingle_set, text_bytes, word_hashes
 from tallyline.plans.outputs import write_table
 from tallyline.plans.workspace import new_run_dir
@@ -28,11 +30,16 @@ from tallyline.plans.workspace import new_run_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Tile entries handled by one task, and documents compared at once, about.
-ENTRIES_PER_TASK = 3_000_000
+ENTRIES_PER_TASK = 1_500_000
 BLOCK_DOCUMENTS = 1000
 BITMAP_BITS = 2048
+# Bits of the small bitmap in a tile, and the elements of it in which similar sets differ on average, at most.
+PARITY_BITS = 112
+WINDOW_DIFFERING = 16
 # Tables of up to this many doc_ids (16 bytes each) are sent to all executors.
 BROADCAST_ROWS = 1_000_000
+_BAND_TOPS = (2 ** (np.arange(100) / 2)).astype(np.int64)
+_MOST_COUNTED = (1 << 15) - 1
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -49,24 +56,56 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix64(mix64(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def tile_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's tiles: sets that reach ``percent`` similarity share at least one."""
-    n, t, keys = len(shingles), percent / 100, []
-    own = n.bit_length()
-    for band in (own, own + 1):
-        if band > own and n < math.floor(t * (1 << own)):
-            break  # too small for any partner in the next band
-        differing = math.floor(((1 << band) - 1) * 2 * (1 - t) / (1 + t) + 1e-9)
+def tile_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set's tiles, each with a small bitmap: sets that reach ``percent`` similarity share at least one tile.
+
+    The bitmap (two rows) holds the parity of the elements in the ranges that
+    follow, so many that similar sets differ in about WINDOW_DIFFERING of them
+    at most, then their number and whether they are only a part of the set.
+    """
+    n, t, found = len(shingles), percent / 100, []
+    bit = (shingles & np.uint64(0xFFFF)) % np.uint64(PARITY_BITS)
+    one = np.uint64(1) << (bit & np.uint64(63))
+    halves = [np.where(bit < 64, one, np.uint64(0)), np.where(bit < 64, np.uint64(0), one)]
+    # Running totals over the set twice in a row, since windows go on at the start.
+    parity = [np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.concatenate((h, h))))) for h in halves]
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(shingles), dtype=np.uint64)))
+    own, last_band = np.searchsorted(_BAND_TOPS, (n, n * 100 // percent)).tolist()
+    for band in range(own, last_band + 1):
+        differing = math.floor(int(_BAND_TOPS[band]) * 2 * (1 - t) / (1 + t) + 1e-9)
         ranges = differing + 1 + differing // 4
         edges = np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
-        at = np.searchsorted(shingles, edges)
-        count = np.diff(at, append=n)
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(shingles), dtype=np.uint64)))
-        content = total[at + count] - total[at]
+        at = np.append(np.searchsorted(shingles, edges), n)
+        content = total[at[1:]] - total[at[:-1]]
         key = mix64(content + mix64(np.arange(ranges, dtype=np.uint64) + np.uint64(band << 32)))
+        window = min(ranges, WINDOW_DIFFERING * ranges // max(1, differing))
+        first = at[:-1]
+        last = np.concatenate((first, first + n, [2 * n]))[np.arange(ranges) + window]
+        size = np.minimum(last - first, _MOST_COUNTED).astype(np.uint64) | np.uint64((window < ranges) << 15)
+        rows = np.stack((key, parity[0][last] ^ parity[0][first], (parity[1][last] ^ parity[1][first]) | (size << np.uint64(48))))
         # Empty ranges say nothing, unless so many are empty that no other need be equal.
-        keys.append(key[count > 0] if (count > 0).sum() > differing else key)
-    return np.concatenate(keys).view(np.int64)
+        filled = at[1:] > at[:-1]
+        found.append(rows[:, filled] if filled.sum() > differing else rows)
+    return np.concatenate(found, 1).view(np.int64)
+
+
+def tile_links(entries: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of sets that share a tile and whose bitmaps there may belong to similar sets; columns: key, name, bitmap."""
+    entries = entries[:, np.lexsort((entries[1], entries[0]))]
+    new = np.ones(entries.shape[1], bool)
+    new[1:] = (entries[:2, 1:] != entries[:2, :-1]).any(0)
+    key, name, low, high = entries[:, new]
+    low, high = low.view(np.uint64), high.view(np.uint64)
+    size, part = (high >> np.uint64(48)).astype(np.int64) & _MOST_COUNTED, high >> np.uint64(63) == 1
+    high = high & np.uint64((1 << 48) - 1)
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+        most = (size[a] + size[b]) * (100 - percent) / (100 + percent)
+        # Differences fall into windows at random; similar sets share enough tiles to be found in another.
+        return differing <= most + np.where(part[a], 2.5 * np.sqrt(most) + 1, 1e-9)
+
+    return links_within_runs(key, name, near)
 
 
 def linked_sets(names: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -123,26 +162,18 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
         """Tile entries of each distinct set of this task, packed by the task that will pair them."""
         seen: set[int] = set()
         for batch in batches:
-            keys, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            rows = [np.zeros((4, 0), np.int64)]
             for s in _sets(batch, shingle_words):
                 if len(s) and (own := set_name(s)) not in seen:
                     seen.add(own)
-                    keys.append(tile_keys(s, percent))
-                    owners.append(np.full(len(keys[-1]), own))
-            keys, owners = np.concatenate(keys), np.concatenate(owners)
-            yield pack(np.stack((keys, owners)), tasks)
+                    rows.append(np.insert(tile_entries(s, percent), 1, own, axis=0))
+            yield pack(np.concatenate(rows, 1), tasks)
 
     def meet(entries: pa.Table) -> pa.Table:
-        """Each set with the first one of its tile."""
-        keys, owners = unpack(entries)
-        order = np.lexsort((owners, keys))
-        keys, owners = keys[order], owners[order]
-        first = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
-        centre = owners[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(keys) else owners
-        pairs = np.unique(np.stack((owners, centre), 1)[owners != centre], axis=0)
+        pairs = tile_links(unpack(entries), percent)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    tiles = texts.mapInArrow(spread, packed_schema(2)).groupBy("task")
+    tiles = texts.mapInArrow(spread, packed_schema(4)).groupBy("task")
     clusters = connected_components(tiles.applyInArrow(meet, "a long, b long"), f"{folder}/clusters")
     classes = named.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first_id"))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))

@@ -37,18 +37,26 @@ def links_within_runs(keys: np.ndarray, names: np.ndarray, near: Callable[[np.nd
     Pairs that other pairs already connect are left out, so a run of n like
     entries gives about n pairs.
     """
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    start = np.flatnonzero(new)[np.cumsum(new) - 1]
     group, found = np.arange(len(keys)), [np.zeros((0, 2), np.int64)]
-    active, step = np.arange(len(keys)), 1
+    live, active, step = np.arange(len(keys)), np.arange(len(keys)), 1
     while len(active):
         active = active[active + step < len(keys)]
-        active = active[keys[active] == keys[active + step]]
+        active = active[start[active] == start[active + step]]
         apart = active[group[active] != group[active + step]]
         a = apart[near(apart, apart + step)]
         if len(a):
             b = a + step
             found.append(np.stack((names[a], names[b]), 1))
-            np.minimum.at(group, b, group[a])
-            while (group[group[active]] != group[active]).any():
-                group[active] = group[group[active]]
+            np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+            while (group[group[live]] != group[live]).any():
+                group[live] = group[group[live]]
+        if not step & (step - 1):
+            # Runs that are connected throughout are done.
+            loose = np.zeros(len(keys), bool)
+            loose[start[live[group[live] != start[live]]]] = True
+            live, active = live[loose[start[live]]], active[loose[start[active]]]
         step += 1
     return np.unique(np.concatenate(found), axis=0)
