@@ -103,7 +103,7 @@ def measure(docs: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _total(counts: str | Column) -> Column:
+def _total(counts: str) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
@@ -119,12 +119,11 @@ def language_references(measured: DataFrame) -> list[tuple[list[float], list[flo
     return [tuple([x / max(1, sum(row[c])) for x in row[c]] for c in sizes) for row in rows]
 
 
-def _distance(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) of a histogram from reference shares."""
-    total = F.greatest(_total(counts), F.lit(1))
+def _distance(counts: str, total: str, reference: list[float]) -> Column:
+    """Jensen-Shannon distance (0 to 1) of a histogram from reference shares; ``total`` is the sum of its counts."""
 
     def part(n: Column, q: Column) -> Column:
-        p = n / total
+        p = n / F.greatest(total, F.lit(1))
         middle = (p + q) / 2
         return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0) + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0)
 
@@ -150,7 +149,7 @@ def assess(docs: DataFrame, *kept: str) -> DataFrame:
     nearest = F.lit(None).cast("struct<word_distance:double,character_distance:double>")
     if references:
         each = [
-            F.struct(_distance(F.col("common"), words).alias("word_distance"), _distance(F.col("characters"), characters).alias("character_distance"))
+            F.struct(_distance("common", "n_words", words).alias("word_distance"), _distance("characters", "word_chars", characters).alias("character_distance"))
             for characters, words in references
         ]
         nearest = F.when(F.col("n_words") >= LEAST_WORDS_TO_COMPARE, F.array_min(F.array(*each)))
