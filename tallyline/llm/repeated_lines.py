@@ -235,7 +235,10 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sets = [rows["words"][i].values.to_numpy().view(np.uint64) for i in order.tolist()]
         return pa.table({"name": rows["name"].to_numpy()[order][later_matches(sets, percent)]})
 
-    pairs = blocks.groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    # Small clusters are compared many at once; lines of different clusters never match.
+    shared = F.pmod(F.col("component"), F.lit(small // BLOCK_LINES + 1))
+    cluster = F.when(F.col("blocks") == 1, shared).otherwise(F.col("component")).alias("cluster")
+    pairs = blocks.groupBy(cluster, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     repeated = pairs.applyInArrow(compare, "name long").distinct()
     return firsts.join(repeated, "name", "left_anti").groupBy("doc_key").agg(F.collect_list("name").alias("names"))
 
