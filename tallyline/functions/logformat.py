@@ -77,6 +77,11 @@ def log_field(name: str, value: Column | str = "value") -> Column:
     raise ValueError(f"unknown log field {name!r}")
 
 
+def referring_page(value: Column | str = "value") -> Column:
+    """The quoted page that follows the size in a log line; empty if there is none."""
+    return F.regexp_extract(value, LOG_PATTERN + ' "([^"]*)"', 7)
+
+
 def status_class(status: Column | str = "status") -> Column:
     """French class label of an HTTP status code."""
     s = F.col(status) if isinstance(status, str) else status

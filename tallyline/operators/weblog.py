@@ -264,6 +264,17 @@ def web_requests_dedup(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def log_broken_links(requests: DataFrame) -> DataFrame:
+    """Pages that link to missing targets: ``page, resource, n_requests, last_seen``.
+
+    ``requests`` also has ``page``, the referring page; requests without one
+    (empty, blank or ``-``) are left out. Page and target are compared exactly,
+    query strings included. last_seen is NULL when no time is readable.
+    """
+    missing = requests.where((F.col("status") == 404) & F.col("page").rlike(r"\S") & (F.col("page") != "-"))
+    return missing.groupBy("page", "resource").agg(_requests(), F.max(lf.event_time("time_text")).alias("last_seen"))
+
+
 def log_fastest_growing_paths(requests: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Per week, the k paths whose daily request count rose most against the week before.
 

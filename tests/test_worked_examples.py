@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.functions.logformat import referring_page
 from tallyline.functions.salesformat import parse_price
-from tallyline.operators import weblog
+from tallyline.operators import parsing, weblog
 
 REQUESTS = "request_id long, ip string, time_text string, method string, resource string, status int, size_bytes long, received_at timestamp"
 
@@ -54,3 +55,13 @@ def test_heavy_clients(spark):
 def test_top_error_clients(spark):
     rows = [(1, "b", 2, "/", 404, 1), (2, "a", 2, "/", 500, 1), (3, "c", 2, "/", 200, 1), (4, "b", 2, "/", 499, 1)]
     assert [(r["rank"], r["ip"]) for r in weblog.log_top_error_ips(_requests(spark, rows)).orderBy("rank").collect()] == [(1, "b"), (2, "a")]
+
+
+def test_broken_links(spark):
+    # Log lines made up for the test: what follows the target of each request.
+    ends = ['404 - "http://a/p" "agent"', '404 12 "http://a/p"', '200 12 "http://a/p"', '404 12 "-"', '404 12 " "', '404 12 ""', "404 12", '404 12  "http://a/q"', '404 12 "http://a/cut']
+    lines = [(f'1.2.3.4 - - [0{i + 1}/Jan/2025:10:00:00 +0100] "GET /gone?x=1 HTTP/1.1" {end}',) for i, end in enumerate(ends)]
+    text = spark.createDataFrame(lines, "value string").withColumn("page", referring_page("value"))
+    links = weblog.log_broken_links(parsing.log_parse(text, keep=["page"]))
+    got = links.select("page", "resource", "n_requests", F.unix_seconds("last_seen")).collect()
+    assert [tuple(r) for r in got] == [("http://a/p", "/gone?x=1", 2, 1735808400)]
