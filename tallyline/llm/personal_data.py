@@ -86,8 +86,9 @@ def mentions(text: str, spans: list[Span]) -> list[Span]:
     """Nodes of a document's field with their observed label: 1 + kind where a pattern matched, else 0."""
     nodes = [(1 + k, a, b) for k, a, b in spans]
     taken = sorted((a, b) for _, a, b in spans)
+    ends = np.array([b for _, b in taken])
     for m in _MENTION.finditer(text):
-        i = np.searchsorted([b for _, b in taken], m.start(), "right")
+        i = np.searchsorted(ends, m.start(), "right")
         if i == len(taken) or taken[i][0] >= m.end():
             nodes.append((0, *m.span()))
     return sorted(nodes, key=lambda n: n[1:])
@@ -199,8 +200,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     documents, chosen by a hash of their doc_id.
     """
     share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    chosen = docs.where("text is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    weights = fit_field([row["text"] for row in chosen.select("text").limit(TRAINING_DOCUMENTS).collect()])
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    chosen = docs.where("text is not null").select(drawn.alias("drawn"), "text").where(F.col("drawn") < share * (1 << 40))
+    # In a fixed order, so that every run fits the same field.
+    weights = fit_field([row["text"] for row in chosen.orderBy("drawn", "text").limit(TRAINING_DOCUMENTS).collect()])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = hashlib.sha256(b"").hexdigest()
