@@ -25,8 +25,6 @@ from tallyline.plans.outputs import write_table
 from tallyline.plans.workspace import new_run_dir
 
 PERCENT = 80
-# Lines of fewer distinct words are left alone.
-LEAST_WORDS = 5
 # Words are counted in this many classes by hash, however many there are.
 RARITY_CLASSES = 1 << 16
 ENTRIES_PER_TASK = 2_000_000
@@ -38,7 +36,7 @@ _NO_ID = -(1 << 63)  # stands for a null doc_id
 
 
 class Lines(NamedTuple):
-    """Lines with at least LEAST_WORDS distinct words, and their words from rare to frequent."""
+    """Lines with at least one word, and their distinct words from rare to frequent."""
 
     text: np.ndarray  # index of the line's text
     number: np.ndarray  # its place in the text, from 0
@@ -62,8 +60,7 @@ def read_lines(column: pa.Array, rarity: np.ndarray) -> Iterator[Lines]:
         new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
         line, hashes = line[new], hashes[new]
         size = np.bincount(line, minlength=len(starts) - 1)
-        long = size >= LEAST_WORDS
-        hashes, at = hashes[long[line]], np.flatnonzero(long)
+        at = np.flatnonzero(size)
         first = np.concatenate(([0], np.cumsum(size[at])))
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(hashes), dtype=np.uint64)))
         name = mix64(total[first[1:]] - total[first[:-1]] + size[at].astype(np.uint64))
@@ -181,7 +178,9 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 one = place[np.unique(lines.name[place], return_index=True)[1]]
                 firsts.append(np.stack((lines.name[one], keys[lines.text[one]], lines.number[one], one * 0)))
                 fresh = np.zeros(len(lines.name), bool)
-                fresh[one[~np.isin(lines.name[one], seen)]] = True
+                # A set too small to lose or gain a word is similar only to its copies, which share its name.
+                size = np.diff(lines.first)[one]
+                fresh[one[(100 * size >= percent * (size + 1)) & ~np.isin(lines.name[one], seen)]] = True
                 new = entries(lines, percent)
                 rows.append(new[:, np.isin(new[2], lines.name[fresh])])
                 seen = np.concatenate((seen, lines.name[fresh]))
@@ -254,10 +253,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     A line goes if ``percent`` of its and an earlier line's words are shared
     (Jaccard similarity of the sets; A-Z lower-cased), earlier by doc_id, then
-    place. removed_lines lists the places of such lines, from 0. Lines of fewer
-    than LEAST_WORDS distinct words stay. A null text stays null; a null doc_id
-    comes first. Rows that share a doc_id count as one document, so equal rows
-    stay equal. Steps are written to the session's shared folder.
+    place. removed_lines lists the places of such lines, from 0. Lines without
+    words stay. A null text stays null; a null doc_id comes first. Rows that
+    share a doc_id count as one document, so equal rows stay equal. Steps are
+    written to the session's shared folder.
     """
     columns = docs.columns
     kept = kept_lines(docs, percent)

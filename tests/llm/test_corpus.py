@@ -229,7 +229,7 @@ def test_repeated_lines(docs, empty, rows):
         expected[doc_id] = []
         for n, line in enumerate((text or "").split("\n")):
             words = {w.lower() for w in WORD.findall(line)}
-            if len(words) >= repeated_lines.LEAST_WORDS:
+            if words:
                 if any(100 * len(words & e) >= 80 * len(words | e) for e in earlier):
                     expected[doc_id].append(n)
                 earlier.append(words)
@@ -242,6 +242,14 @@ def test_repeated_lines(docs, empty, rows):
     assert repeated_lines.remove_repeated_lines(docs).count() == len(rows) and repeated_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["All rights reserved.\nLes.\n\none two three four", "les.\n\nall rights\nall rights reserved.\none two three four five", "Les.\none two three\nall rights"]
+    result = repeated_lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in result.collect()} == {
+        0: (texts[0], []), 1: ("\nall rights", [0, 3, 4]), 2: ("one two three", [0, 2]),
+    }
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "BLOCK_VECTORS", 7)  # clusters of several blocks
     rng = np.random.default_rng(2)
