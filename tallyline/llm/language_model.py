@@ -34,7 +34,6 @@ WORDS_PER_TASK = 1_000_000
 SMOOTHING = 0.1
 # Probability of any single byte that no piece covers.
 BYTE_LOG = math.log(1e-7)
-LONGEST_PIECE = 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,6 +45,7 @@ class PieceLattice:
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self._keys, self._piece = keys[order], order
+        self._longest = max(map(len, pieces))
         self.log_chances = log_chances
 
     @staticmethod
@@ -60,7 +60,7 @@ class PieceLattice:
         width = letters.shape[1]
         for start in range(width):
             key = np.ones(len(letters), np.uint64)
-            for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1):
+            for end in range(start + 1, min(width, start + self._longest) + 1):
                 key = key * _BASE + letters[:, end - 1]
                 at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
                 found = np.flatnonzero(self._keys[at] == key)
@@ -122,8 +122,7 @@ def read_pieces(path: str | None = None) -> tuple[list[bytes], np.ndarray]:
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
             piece = model.id_to_piece(i).replace("\u2581", " ").encode()
-            if len(piece) <= LONGEST_PIECE:
-                best[piece] = max(best.get(piece, -math.inf), model.get_score(i))
+            best[piece] = max(best.get(piece, -math.inf), model.get_score(i))
     chances = 1 / (10.0 - np.array(list(best.values())))
     return list(best), np.log(chances / chances.sum())
 

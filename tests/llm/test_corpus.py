@@ -207,6 +207,13 @@ def test_lattice_adds_up_all_segmentations():
     assert got == pytest.approx([0.3 + 0.2 * 0.1 + 0.1 * 0.1 + 0.1 * 0.2 * 0.1, 0.1 * 0.1], rel=1e-4)
 
 
+def test_long_pieces_count():
+    names, chances = language_model.read_pieces()
+    word = "населения"
+    piece = f" {word}".encode()
+    assert language_model.PieceLattice(names, chances).score(pa.array([word]))[0] >= chances[names.index(piece)]
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_near_copies(docs, empty, rows, size, percent):
     by_id = [r for r in rows if r[0] is not None][: -2]  # each doc_id once
