@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import language, language_model, mixing, near_copies, packing, personal_data, quality, repeated_lines, similar_vectors, token_files
+from tallyline.llm import (
+    language, language_model, mixing, near_copies, packing, personal_data, quality, repeated_lines, similar_vectors, token_files, vector_codes,
+)
 from tallyline.plans.outputs import write_table
 from tallyline.plans.workspace import new_run_dir
 from tallyline.sources.tables import read_table
@@ -74,3 +78,12 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with their counts."""
     return quality.assess(read_table(spark, folder, DOCUMENTS), "doc_id")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's compressed form and error, the error of all with its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, EMBEDDINGS))
+    totals = codes.groupBy(F.col("label").alias("other")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(totals, F.col("label").eqNullSafe(F.col("other")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
