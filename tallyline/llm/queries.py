@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import (
-    language, language_model, mixing, near_copies, packing, personal_data, quality, repeated_lines, similar_vectors, token_files, vector_codes,
+    contamination, language, language_model, mixing, near_copies, packing, personal_data, quality, repeated_lines, similar_vectors, token_files,
+    vector_codes,
 )
 from tallyline.plans.outputs import write_table
 from tallyline.plans.workspace import new_run_dir
@@ -87,3 +88,13 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     joined = codes.join(totals, F.col("label").eqNullSafe(F.col("other")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and of which items."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    found = contamination.document_matches(contamination.build_index(docs, read_table(spark, folder, "benchmark")), docs)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
