@@ -3,7 +3,7 @@
 The corpus is read once: each place where it holds a word of the benchmark is
 stored as a posting. A phrase of the benchmark is then looked up by its rarest
 words. Each place of the rarest one says where the phrase would start, and only
-starts on which the places of the next ones agree are compared in full. The
+starts on which the places of the next one agree are compared in full. The
 same postings show where the rarest words of a phrase stand near each other, as
 in passages that someone has edited.
 
@@ -21,9 +21,11 @@ from tallyline.plans.outputs import write_table
 from tallyline.plans.workspace import new_run_dir
 
 PHRASE_WORDS = 10
-# So many of a phrase's rarest words are looked up.
+# So many of a phrase's rarest words are kept to look up: two find the whole phrase, all of them one whose words are near.
 RAREST = 3
 NEAR_WORDS = 20
+# Documents are told apart by as many classes of their hash where all tasks need a list of them; this bounds the list.
+CLASSES = 1 << 20
 DOCUMENT = ["doc_key", "version"]
 _NO_ID = -(1 << 63)  # stands for a null doc_id
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -87,14 +89,20 @@ def build_index(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRAS
 
 def phrase_matches(index: Index, docs: DataFrame) -> DataFrame:
     """Every place where a document holds a phrase, once: ``doc_key, version, start, length, phrase``."""
-    found = [*DOCUMENT, "phrase", "length", "lists", "start"]
-    start = (F.col("position") - F.col("offset")).alias("start")
-    lists = index.postings.join(index.rarest, "word").select(*DOCUMENT, "phrase", "length", "lists", start, "place").distinct()
-    agreed = lists.where("place = 1 and start >= 0").drop("place").join(lists.where("place > 1"), found, "left")
-    starts = agreed.groupBy(found).agg(F.count("place").alias("others")).where("others = lists - 1")
+    first = index.rarest.where("place = 1").select("phrase", "length", "lists", "word", "offset")
+    start = F.col("position") - F.col("offset")
+    starts = index.postings.join(first, "word").select(*DOCUMENT, start.alias("start"), "phrase", "length", "lists").where("start >= 0")
+    second = index.rarest.where("place = 2").select("phrase", F.col("word").alias("next"), F.col("offset").alias("further"))
+    # The next word's postings aren't copied for every phrase that has it; each start asks for one of them.
+    asked = starts.join(second, "phrase", "left").withColumn("position", F.col("start") + F.col("further"))
+    posted = index.postings.join(second.select("next").distinct(), F.col("word") == F.col("next"), "left_semi").withColumnRenamed("word", "next")
+    agreed = asked.join(posted.withColumn("there", F.lit(True)), [*DOCUMENT, "position", "next"], "left").where("there or lists = 1")
     folder = new_run_dir(docs.sparkSession, "contamination-places")
-    places = write_table(starts.groupBy(DOCUMENT).agg(F.collect_list(F.struct("phrase", "start", "length")).alias("places")), folder)
-    texts = docs.select(*_key(docs), "text").join(places, DOCUMENT).dropDuplicates(DOCUMENT).select(*DOCUMENT, "places", words_of("text").alias("w"))
+    places = write_table(agreed.groupBy(DOCUMENT).agg(F.collect_set(F.struct("phrase", "start", "length")).alias("places")), folder)
+    # Few documents have such places, so texts are chosen by class before any of them travel.
+    kind = F.pmod(F.xxhash64(*DOCUMENT), F.lit(CLASSES)).alias("class")
+    texts = docs.select(*_key(docs), "text").withColumn("class", kind).join(F.broadcast(places.select(kind).distinct()), "class", "left_semi")
+    texts = texts.join(places, DOCUMENT).dropDuplicates(DOCUMENT).select(*DOCUMENT, "places", words_of("text").alias("w"))
     there = F.transform("places", lambda p: F.struct(p["phrase"].alias("phrase"), p["start"].alias("start"), F.slice("w", p["start"] + 1, p["length"]).alias("words")))
     compared = texts.select(*DOCUMENT, F.inline(there)).join(index.phrases.select("phrase", "words"), ["phrase", "words"])
     return compared.select(*DOCUMENT, "start", F.size("words").alias("length"), "phrase")
@@ -131,5 +139,5 @@ def document_matches(index: Index, docs: DataFrame) -> DataFrame:
     held = matches.select(*DOCUMENT, "phrase").distinct().join(index.phrases, "phrase").select(*DOCUMENT, F.explode("items").alias("item"))
     items = held.groupBy(DOCUMENT).agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
     ends = index.postings.where("word = ''").select(*DOCUMENT, F.col("position").cast("long").alias("n_words"))
-    result = ends.join(hits.join(items, DOCUMENT), DOCUMENT, "left")
+    result = ends.join(hits.join(items, DOCUMENT, "left"), DOCUMENT, "left")
     return result.select(document_id(), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
