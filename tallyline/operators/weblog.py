@@ -294,17 +294,19 @@ def log_fastest_growing_paths(requests: DataFrame, k: int = DEFAULT_K) -> DataFr
     def monday(day: Column) -> Column:
         return F.date_sub(day, F.weekday(day))
 
-    def daily(n: Column, week: Column) -> Column:
-        return n / (F.datediff(F.least(F.date_add(week, 6), last), F.greatest(week, first)) + 1)
+    def days_of(week: Column) -> Column:
+        return F.datediff(F.least(F.date_add(week, 6), last), F.greatest(week, first)) + 1
 
     week = F.col("week")
     counts = events.groupBy("path", monday(F.col("day")).alias("week")).agg(F.count("*").alias("n"))
     before = Window.partitionBy("path").orderBy("week")
     follows = F.lag("week").over(before) == F.date_sub(week, 7)
     weekly = counts.withColumn("n_before", F.when(follows, F.lag("n").over(before)).otherwise(0)).where(week > monday(first))
-    rising = weekly.select(
-        "week", "path", daily(F.col("n_before"), F.date_sub(week, 7)).alias("prev_daily"), daily(F.col("n"), week).alias("daily")
-    ).withColumn("increase", F.col("daily") - F.col("prev_daily"))
-    order = Window.partitionBy("week").orderBy(F.desc("increase"), "path")
-    ranked = rising.where("increase > 0").withColumn("rank", F.row_number().over(order).cast("bigint"))
+    sized = weekly.withColumns({"days": days_of(week), "days_before": days_of(F.date_sub(week, 7))})
+    # The increase times both numbers of days is a whole number, so equal increases are found equal.
+    rising = sized.withColumn("rise", F.col("n") * F.col("days_before") - F.col("n_before") * F.col("days")).where("rise > 0")
+    order = Window.partitionBy("week").orderBy(F.desc("rise"), "path")
+    ranked = rising.withColumn("rank", F.row_number().over(order).cast("bigint")).withColumns(
+        {"prev_daily": F.col("n_before") / F.col("days_before"), "daily": F.col("n") / F.col("days"), "increase": F.col("rise") / (F.col("days") * F.col("days_before"))}
+    )
     return ranked.where(F.col("rank") <= k).select("week", "rank", "path", "prev_daily", "daily", "increase")

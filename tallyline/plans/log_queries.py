@@ -8,9 +8,15 @@ compares.
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import approx, weblog
+from tallyline.operators import approx, pseudonyms, visits, weblog
+from tallyline.plans.outputs import write_table
+from tallyline.plans.workspace import new_run_dir
 from tallyline.sources import tables
 
 # Shared SQL fragments.
@@ -24,6 +30,14 @@ _CLASS = """CASE WHEN status BETWEEN 200 AND 299 THEN 'Succès'
 _UTC_DAY = f"CAST(timezone('UTC', {_EVENT}) AS DATE)"
 _UTC_HOUR = f"date_trunc('hour', timezone('UTC', {_EVENT})) AT TIME ZONE 'UTC'"
 _PATH = "split_part(resource, '?', 1)"
+_CLIENT = r"lower(regexp_replace(ip, '^\s+|\s+$', '', 'g'))"
+_TIMED = f"""timed AS (
+  SELECT {_CLIENT} AS client, {_EVENT} AS seen, {_PATH} AS path, status, received_at, request_id
+  FROM (SELECT DISTINCT ON (request_id) * FROM web_requests) WHERE {_EVENT} IS NOT NULL
+)"""
+
+# Names the secret of pseudonymised exports.
+EXPORT_SECRET = "TALLYLINE_EXPORT_SECRET"
 
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -340,15 +354,19 @@ weeks AS (
 ), counts AS (
   SELECT path, CAST(date_trunc('week', day) AS DATE) AS week, COUNT(*) AS n FROM events GROUP BY 1, 2
 ), daily AS (
-  SELECT c.week, c.path, COALESCE(p.n / pw.days, 0.0) AS prev_daily, c.n / w.days AS daily
+  SELECT c.week, c.path, c.n, w.days, COALESCE(p.n, 0) AS n_before, pw.days AS days_before,
+         c.n * pw.days - COALESCE(p.n, 0) * w.days AS rise
   FROM counts c JOIN sized w ON w.week = c.week
   LEFT JOIN counts p ON p.path = c.path AND p.week = c.week - 7
-  LEFT JOIN sized pw ON pw.week = c.week - 7
+  LEFT JOIN (
+    SELECT week + 7 AS next, date_diff('day', greatest(week, first), least(week + 6, last)) + 1 AS days
+    FROM (SELECT DISTINCT CAST(date_trunc('week', day) AS DATE) - 7 AS week FROM events), span
+  ) pw ON pw.next = c.week
   WHERE c.week > date_trunc('week', w.first)
 ), ranked AS (
-  SELECT *, daily - prev_daily AS increase,
-         row_number() OVER (PARTITION BY week ORDER BY daily - prev_daily DESC, path) AS rank
-  FROM daily WHERE daily > prev_daily
+  SELECT week, path, n_before / days_before AS prev_daily, n / days AS daily, rise / (days * days_before) AS increase,
+         row_number() OVER (PARTITION BY week ORDER BY rise DESC, path) AS rank
+  FROM daily WHERE rise > 0
 )
 SELECT week, rank, path, prev_daily, daily, increase FROM ranked WHERE rank <= 5
 """
@@ -356,3 +374,51 @@ SELECT week, rank, path, prev_daily, daily, increase FROM ranked WHERE rank <= 5
 
 def log_fastest_growing_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weblog.log_fastest_growing_paths(_requests(spark, sf_dir))
+
+
+LOG_SESSIONS_SQL = f"""
+WITH {_TIMED}, gaps AS (
+  SELECT *, seen - lag(seen) OVER (PARTITION BY client ORDER BY seen, received_at, request_id) AS gap FROM timed
+), visits AS (
+  SELECT *, COUNT(*) FILTER (WHERE gap IS NULL OR gap > INTERVAL 30 MINUTE)
+            OVER (PARTITION BY client ORDER BY seen, received_at, request_id) AS visit FROM gaps
+)
+SELECT client, MIN(seen) AS visit_start, MAX(seen) AS visit_end, COUNT(*) AS n_requests, COUNT(*) FILTER (WHERE status >= 400) AS n_errors,
+       arg_min(path, (seen, received_at, request_id)) AS entry_path, arg_max(path, (seen, received_at, request_id)) AS exit_path
+FROM visits GROUP BY client, visit
+"""
+
+
+def log_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the visits of all clients as a table; return it."""
+    return write_table(visits.log_sessions(_requests(spark, sf_dir)), new_run_dir(spark, "visits"))
+
+
+LOG_CLIENT_PEAK_RATE_SQL = f"""
+WITH {_TIMED}, counted AS (
+  SELECT client, seen, COUNT(*) OVER (
+    PARTITION BY client ORDER BY seen RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING
+  ) AS n FROM timed
+)
+SELECT client, COUNT(*) AS n_requests, MAX(n) AS peak_requests, arg_min(seen, (-n, seen)) AS peak_start FROM counted GROUP BY client
+"""
+
+
+def log_client_peak_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return visits.log_client_peak_rate(_requests(spark, sf_dir))
+
+
+@cache
+def _passing_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def log_pseudonymized_export(spark: SparkSession, sf_dir: str, secret: str | None = None) -> DataFrame:
+    """Write the request log without addresses and query strings; return it.
+
+    The secret is ``secret`` or the environment variable TALLYLINE_EXPORT_SECRET.
+    Without either, a new one is drawn that nobody learns, so that tokens agree
+    within this process only.
+    """
+    secret = secret or os.environ.get(EXPORT_SECRET) or _passing_secret()
+    return write_table(pseudonyms.pseudonymized_requests(_requests(spark, sf_dir), secret), new_run_dir(spark, "shared_requests"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import quality, sales, versions
+from tallyline.operators import forecast, parsing, quality, sales, sales_checks, versions
 from tallyline.sources import tables
 
 # Shared SQL fragments: exact decimal sums returned as doubles.
@@ -290,3 +290,35 @@ def sales_total_by_city_current(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CURRENT_SALES_SQL = _LATEST_SQL
+
+
+# Names of cities and products with their spelling folded, and exact money sums.
+_FOLDED = "nullif(lower(nfc_normalize(regexp_replace({}, '^\\s+|\\s+$', '', 'g'))), '')"
+_CURRENT = "(SELECT DISTINCT ON (sale_id) * FROM shop_sales ORDER BY sale_id, received_at DESC)"
+
+SALES_PRICE_OUTLIERS_SQL = f"""
+WITH priced AS (
+  SELECT sale_id, {_FOLDED.format("product")} AS product_key, price, abs(price) AS amount FROM {_CURRENT} WHERE price IS NOT NULL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY amount) AS place, COUNT(*) OVER (PARTITION BY product_key) AS n FROM priced
+), quartiles AS (
+  SELECT product_key, MIN(amount) FILTER (WHERE 4 * place >= n) AS q1, MIN(amount) FILTER (WHERE 4 * place >= 3 * n) AS q3 FROM placed GROUP BY 1
+)
+SELECT p.sale_id, p.product_key, p.price, q.q1, q.q3
+FROM priced p JOIN quartiles q ON p.product_key IS NOT DISTINCT FROM q.product_key
+WHERE 2 * amount < 2 * q1 - 3 * (q3 - q1) OR 2 * amount > 2 * q3 + 3 * (q3 - q1)
+"""
+
+
+def sales_price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales_checks.sales_price_outliers(versions.current_sales(_sales(spark, sf_dir)))
+
+
+def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exported text against typed records; lines delivered twice count once."""
+    text = parsing.distinct_lines(parsing.sales_parse(tables.sale_text(spark, sf_dir)))
+    return sales_checks.sales_reconciliation(text, versions.current_sales(_sales(spark, sf_dir)))
+
+
+def sales_forecast_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return forecast.sales_forecast_by_city(versions.current_sales(_sales(spark, sf_dir)))

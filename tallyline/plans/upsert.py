@@ -27,13 +27,13 @@ def merge_latest(
     aggregate over the stored and the incoming rows, with a partial step that
     keeps one candidate per key and task.
     """
-    done = versioned.complete_versions(spark, table_dir)
+    newest = versioned.newest_version(spark, table_dir)
     rows = updates
-    if done:
-        current = versioned.read_version(spark, table_dir, done[-1])
+    if newest is not None:
+        current = versioned.read_version(spark, table_dir, newest)
         rows = current.unionByName(updates.select(*current.columns))
     merged = latest_version(rows, key, version)
-    return versioned.write_version(merged, table_dir, (done[-1] if done else 0) + 1)
+    return versioned.write_version(merged, table_dir, (newest or 0) + 1)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:

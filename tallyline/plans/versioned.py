@@ -23,15 +23,6 @@ def version_path(root: str, number: int, prefix: str = "version=") -> str:
     return f"{root}/{prefix}{number:09d}"
 
 
-def complete_versions(spark: SparkSession, root: str, prefix: str = "version=") -> list[int]:
-    """Numbers of the complete versions below ``root``, oldest first."""
-    found, newest = [], _newest(spark, root, prefix)
-    while newest is not None:
-        found.append(newest)
-        newest = _newest(spark, root, prefix, newest)
-    return found[::-1]
-
-
 def _newest(spark: SparkSession, root: str, prefix: str, below: float = float("inf")) -> int | None:
     """The newest complete version under ``below``: one listing, and a check of the newest few only."""
     fs, hroot, jvm = _hadoop_fs(spark, root)
@@ -44,6 +35,11 @@ def _newest(spark: SparkSession, root: str, prefix: str, below: float = float("i
     return None
 
 
+def newest_version(spark: SparkSession, root: str, prefix: str = "version=") -> int | None:
+    """The newest complete version, if any."""
+    return _newest(spark, root, prefix)
+
+
 def latest_before(spark: SparkSession, root: str, number: int, prefix: str = "version=") -> int | None:
     """The newest complete version below ``number``, if any."""
     return _newest(spark, root, prefix, number)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from table_support import duck_for, rows_equal, table_dir
-from tallyline.plans import log_queries, sales_queries, text_queries
+from tallyline.plans import history, log_queries, sales_queries, text_queries
 
-MODULES = [sales_queries, log_queries, text_queries]
+MODULES = [history, sales_queries, log_queries, text_queries]
 FOLDERS = ["sf0.01", "odd"]
 
 # Queries whose SQL is written for a differently named query function.

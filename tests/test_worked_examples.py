@@ -46,6 +46,14 @@ def test_fastest_growing_paths(spark):
     ]
 
 
+def test_equal_rises_go_to_the_smaller_path(spark):
+    # Two whole weeks: /b rises from 1 to 3 requests a week, /a from 3 to 5. As fractions both rise by 2/7.
+    days = {"/b": [6, 13, 14, 15], "/a": [6, 7, 12, 13, 14, 15, 16, 19]}
+    rows = [(100 * len(path) + i + ord(path[1]) * 1000, "c", day, path, 200, 1) for path, at in days.items() for i, day in enumerate(at)]
+    got = weblog.log_fastest_growing_paths(_requests(spark, rows)).where("rank <= 2").orderBy("rank").collect()
+    assert [(r["rank"], r["path"]) for r in got] == [(1, "/a"), (2, "/b")]
+
+
 def test_heavy_clients(spark):
     rows = [(i, "busy", 2, "/", 500 if i == 0 else 200, 1) for i in range(197)] + [(200 + i, f"c{i}", 2, "/", 200, 1) for i in range(3)]
     got = weblog.log_heavy_clients(_requests(spark, rows)).collect()

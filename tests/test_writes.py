@@ -28,7 +28,7 @@ def test_merge_keeps_latest_and_is_idempotent(spark):
     _same(first, expected)
     again = upsert.merge_latest(spark, table, shop, "sale_id", "received_at")
     _same(again, expected)
-    assert versioned.complete_versions(spark, table) == [1, 2]
+    assert versioned.newest_version(spark, table) == 2
 
 
 def test_merge_in_batches_in_any_order(spark):
