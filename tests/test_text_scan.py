@@ -6,9 +6,18 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
+from tallyline.sources import text
 from tallyline.sources.text import read_text_lines, scan_text_lines
 
 
+@pytest.fixture(autouse=True, params=[0, 100, text.WHOLE_BYTES])
+def whole_bytes(request, monkeypatch):
+    """Every test runs with all files large, some of them, and none."""
+    monkeypatch.setattr(text, "WHOLE_BYTES", request.param)
+
+
 def _write(root: str, rel: str, data: bytes) -> None:
     path = os.path.join(root, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -26,6 +35,8 @@ def test_lines_numbered_per_file(spark):
     _write(root, "b.log", "é\tü \n\n".encode())
     _write(root, "c/d/empty.log", b"")
     _write(root, "mid.log", b"a\rb\n")
+    _write(root, "mark.log", "\ufeffm".encode())
+    _write(root, "one.log", b"\n")
     _write(root, "z.log.gz", gzip.compress(b"g1\ng2\n"))
     got = _rows(scan_text_lines(spark, root))
     assert got == [
@@ -35,7 +46,9 @@ def test_lines_numbered_per_file(spark):
         ("a/x.log", 4, "three"),
         ("b.log", 1, "é\tü "),
         ("b.log", 2, ""),
+        ("mark.log", 1, "m"),
         ("mid.log", 1, "a\rb"),
+        ("one.log", 1, ""),
         ("z.log.gz", 1, "g1"),
         ("z.log.gz", 2, "g2"),
     ]
@@ -69,3 +82,15 @@ def test_split_settings_may_change_before_the_lines_are_used(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     expected = sorted([("big.log", i + 1, v) for i, v in enumerate(lines)] + [("small.log", 1, "s1"), ("small.log", 2, "s2")])
     assert _rows(df) == expected
+
+
+def test_large_files_are_not_opened_for_whole_texts(spark):
+    root = tempfile.mkdtemp(prefix="scan-")
+    _write(root, "small.log", b"1\n")
+    _write(root, "large.log", b"2\n" * 100)
+    whole = text._read(spark, root, "*", whole=True).where("_metadata.file_size <= 100")
+    plan = whole._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    while plan.children().size():
+        plan = plan.children().apply(0)
+    assert plan.metrics().apply("numFiles").value() == 1
