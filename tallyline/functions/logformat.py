@@ -82,6 +82,11 @@ def referring_page(value: Column | str = "value") -> Column:
     return F.regexp_extract(value, LOG_PATTERN + ' "([^"]*)"', 7)
 
 
+def user_agent(value: Column | str = "value") -> Column:
+    """The quoted agent that follows the referring page in a log line; empty if there is none."""
+    return F.regexp_extract(value, LOG_PATTERN + ' "[^"]*" "([^"]*)"', 7)
+
+
 def status_class(status: Column | str = "status") -> Column:
     """French class label of an HTTP status code."""
     s = F.col(status) if isinstance(status, str) else status
