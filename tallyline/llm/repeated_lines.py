@@ -26,12 +26,16 @@ from tallyline.plans.workspace import new_run_dir
 
 PERCENT = 80
 # Words are counted in this many classes by hash, however many there are.
-RARITY_CLASSES = 1 << 16
+RARITY_CLASSES = 1 << 20
+ONCE = 0  # the rarity of words that occur once in the whole corpus
+# Signatures have this many bits, in numbers of 64. Those of unrelated lines differ clearly up to some 200 words.
+SIGNATURE_BITS = 128
 ENTRIES_PER_TASK = 2_000_000
 BLOCK_LINES = 20_000
 # So few lines are compared pair by pair.
 FEW_LINES = 16
 BROADCAST_ROWS = 1_000_000
+COLUMNS = 3 + SIGNATURE_BITS // 64  # of entries
 _NO_ID = -(1 << 63)  # stands for a null doc_id
 
 
@@ -45,6 +49,21 @@ class Lines(NamedTuple):
     words: np.ndarray
 
 
+def _word_order(line: np.ndarray, rarity: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of words by line, rarity and hash; the same order for the same words in every line."""
+    if not len(line):
+        return line
+    if line[-1] >> 20:
+        return np.lexsort((hashes, rarity, line))
+    # One number holds all of it but for the end of the hash, which seldom matters.
+    key = (line.astype(np.uint64) << np.uint64(44)) | (rarity.astype(np.uint64) << np.uint64(36)) | (hashes >> np.uint64(28))
+    order = np.argsort(key)
+    same = key[order[1:]] == key[order[:-1]]
+    if (hashes[order[1:]] != hashes[order[:-1]])[same].any():
+        return np.lexsort((hashes, rarity, line))
+    return order
+
+
 def read_lines(column: pa.Array, rarity: np.ndarray) -> Iterator[Lines]:
     """Lines of a text column, ended by line feeds, for a stretch of texts at a time."""
     data, offsets = text_bytes(column)
@@ -54,7 +73,7 @@ def read_lines(column: pa.Array, rarity: np.ndarray) -> Iterator[Lines]:
         starts = np.unique(np.concatenate((bounds, feeds)))
         hashes, first = word_hashes(part, starts)
         line = np.repeat(np.arange(len(starts) - 1), np.diff(first))
-        order = np.lexsort((hashes, rarity[hashes % np.uint64(len(rarity))], line))
+        order = _word_order(line, rarity[hashes % np.uint64(len(rarity))], hashes)
         line, hashes = line[order], hashes[order]
         new = np.ones(len(line), bool)
         new[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
@@ -70,42 +89,64 @@ def read_lines(column: pa.Array, rarity: np.ndarray) -> Iterator[Lines]:
 
 
 def signatures(lines: Lines) -> np.ndarray:
-    """Per line, the parity of its words in each of 64 classes: sets differ in at least the bits that differ."""
-    bit = np.uint64(1) << (lines.words >> np.uint64(58))
-    return np.bitwise_xor.reduceat(bit, lines.first[:-1]) if len(lines.name) else np.zeros(0, np.uint64)
+    """Per line, the parity of its words in each class of their hashes: sets differ in at least the bits that differ."""
+    place = (lines.words >> np.uint64(40)) % np.uint64(SIGNATURE_BITS)
+    parts = []
+    for part in range(SIGNATURE_BITS // 64):
+        bit = np.where(place >> np.uint64(6) == part, np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
+        parts.append(np.bitwise_xor.reduceat(bit, lines.first[:-1]) if len(lines.name) else bit)
+    return np.stack(parts)
+
 
+def differing(signature: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many words the lines at ``a`` and ``b`` differ at least."""
+    return sum(np.bitwise_count((part[a] ^ part[b]).view(np.uint64)).astype(np.int64) for part in signature)
 
-def entries(lines: Lines, percent: int) -> np.ndarray:
-    """A row for each of the first words by which a line can be found: word, place and size, name, signature."""
+
+def entries(lines: Lines, percent: int, rarity: np.ndarray | None = None) -> np.ndarray:
+    """A column for each of the first words by which a line can be found: word, place and size, name, signature.
+
+    With ``rarity``, words that no other line has are left out.
+    """
     size = np.diff(lines.first)
     reach = size - (size * percent + 99) // 100 + 1
     line = np.repeat(np.arange(len(size)), reach)
     place = np.arange(len(line)) - np.repeat(np.cumsum(reach) - reach, reach)
-    rows = np.empty((4, len(line)), np.int64)
-    rows[0] = lines.words[lines.first[line] + place].view(np.int64)
+    word = lines.words[lines.first[line] + place]
+    if rarity is not None:
+        shared = rarity[word % np.uint64(len(rarity))] != ONCE
+        line, place, word = line[shared], place[shared], word[shared]
+    rows = np.empty((COLUMNS, len(line)), np.int64)
+    rows[0] = word.view(np.int64)
     rows[1] = (np.minimum(place, (1 << 30)) << 32) | size[line]
     rows[2] = lines.name[line]
-    rows[3] = signatures(lines).view(np.int64)[line]
+    rows[3:] = signatures(lines).view(np.int64)[:, line]
     return rows
 
 
 def candidates(rows: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of names that pass all filters, without those that other pairs already connect."""
-    order = np.lexsort((rows[2], rows[0]))
-    rows = rows[:, order]
+    rows = rows[:, np.lexsort((rows[2], rows[1] & 0xFFFFFFFF, rows[0]))]
     new = np.ones(rows.shape[1], bool)
     new[1:] = (rows[0, 1:] != rows[0, :-1]) | (rows[2, 1:] != rows[2, :-1])
-    word, placed, name, signature = rows[:, new]
-    place, size, signature = placed >> 32, placed & 0xFFFFFFFF, signature.view(np.uint64)
+    word, placed, name, *signature = rows[:, new]
+    place, size = placed >> 32, placed & 0xFFFFFFFF
+    run = np.cumsum(np.concatenate(([0], word[1:] != word[:-1])))[: len(word)] << 32
+    last = np.searchsorted(run + size, run + size * 100 // percent, "right") - 1
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         both = size[a] + size[b]
-        rest = np.minimum(size[a] - place[a], size[b] - place[b])
-        most = np.minimum(rest, (both - np.bitwise_count(signature[a] ^ signature[b])) // 2)
-        close = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
-        return close & (100 * most >= percent * (both - most))
+        common = -(-percent * both // (100 + percent))  # so many words similar lines share at least
+        passed = np.flatnonzero(np.minimum(size[a] - place[a], size[b] - place[b]) >= common)
+        left = (both - 2 * common)[passed]
+        for part in signature:
+            left = left - np.bitwise_count((part[a[passed]] ^ part[b[passed]]).view(np.uint64))
+            passed, left = passed[left >= 0], left[left >= 0]
+        result = np.zeros(len(a), bool)
+        result[passed] = True
+        return result
 
-    return links_within_runs(word, name, near)
+    return links_within_runs(word, name, near, last)
 
 
 def later_matches(lines: list[np.ndarray], percent: int) -> list[int]:
@@ -121,9 +162,9 @@ def later_matches(lines: list[np.ndarray], percent: int) -> list[int]:
     size = np.array([len(x) for x in lines])
     first, words = np.concatenate(([0], np.cumsum(size))), np.concatenate(lines)
     every = Lines(size, size, np.arange(len(lines)), first, words)
-    word, placed, line, signature = entries(every, percent)
+    word, _, line, *signature = entries(every, percent)
     order = np.lexsort((line, word))
-    word, line, signature = word[order], line[order], signature[order].view(np.uint64)
+    word, line, signature = word[order], line[order], [part[order] for part in signature]
     sets: dict[int, set[int]] = {}
     matched = np.zeros(len(lines), bool)
     active, step = np.arange(len(word)), 1
@@ -133,7 +174,7 @@ def later_matches(lines: list[np.ndarray], percent: int) -> list[int]:
         a = active[~matched[line[active + step]]]
         b = a + step
         both = size[line[a]] + size[line[b]]
-        most = (both - np.bitwise_count(signature[a] ^ signature[b])) // 2
+        most = (both - differing(signature, a, b)) // 2
         near = 100 * np.minimum(most, np.minimum(size[line[a]], size[line[b]])) >= percent * (both - most)
         for i, j in zip(line[a[near]].tolist(), line[b[near]].tolist()):
             if not matched[j]:
@@ -157,31 +198,32 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             for a, b in pieces(offsets):
                 hashes, _ = word_hashes(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
-                total += np.bincount((hashes % np.uint64(RARITY_CLASSES)).astype(np.int64), minlength=RARITY_CLASSES)
+                np.add.at(total, (hashes % np.uint64(RARITY_CLASSES)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["class", "n"])
 
-    # At most RARITY_CLASSES numbers come to the driver.
-    rarity = np.zeros(RARITY_CLASSES, np.int64)
-    for row in texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
-        rarity[row["class"]] = row["n"]
-    tasks = max(1, math.ceil(int(rarity.sum()) * 1.2 * (1 - percent / 100) / ENTRIES_PER_TASK))
+    # At most RARITY_CLASSES numbers come to the driver. Logarithms of counts are enough to order words.
+    counts = texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    number = counts["n"].to_numpy().astype(float)
+    rarity = np.zeros(RARITY_CLASSES, np.uint8)
+    rarity[counts["class"].to_numpy()] = np.where(number > 1, np.minimum(np.log2(number) * 5 + 1, 255), ONCE)
+    tasks = max(1, math.ceil(number.sum() * 1.2 * (1 - percent / 100) / ENTRIES_PER_TASK))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries packed by the task that pairs them, and where each name first occurs, by the task that has its names."""
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            rows, firsts = [np.zeros((4, 0), np.int64)], [np.zeros((4, 0), np.int64)]
+            rows, firsts = [np.zeros((COLUMNS, 0), np.int64)], [np.zeros((COLUMNS, 0), np.int64)]
             keys = batch.column("doc_key").to_numpy()
             for lines in read_lines(batch.column("text"), rarity):
                 place = np.lexsort((lines.number, keys[lines.text], lines.name))
                 one = place[np.unique(lines.name[place], return_index=True)[1]]
-                firsts.append(np.stack((lines.name[one], keys[lines.text[one]], lines.number[one], one * 0)))
+                firsts.append(np.stack((lines.name[one], keys[lines.text[one]], lines.number[one], *[one * 0] * (COLUMNS - 3))))
                 fresh = np.zeros(len(lines.name), bool)
                 # A set too small to lose or gain a word is similar only to its copies, which share its name.
                 size = np.diff(lines.first)[one]
                 fresh[one[(100 * size >= percent * (size + 1)) & ~np.isin(lines.name[one], seen)]] = True
-                new = entries(lines, percent)
+                new = entries(lines, percent, rarity)
                 rows.append(new[:, np.isin(new[2], lines.name[fresh])])
                 seen = np.concatenate((seen, lines.name[fresh]))
             for kind, part in ((0, np.concatenate(firsts, 1)), (1, np.concatenate(rows, 1))):
@@ -197,7 +239,7 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return pa.table({"name": name, "other": pa.nulls(len(name), pa.int64()), "doc_key": key, "number": number})
 
     met = write_table(
-        texts.mapInArrow(spread, packed_schema(4)).groupBy("task").applyInArrow(meet, "name long, other long, doc_key long, number long"),
+        texts.mapInArrow(spread, packed_schema(COLUMNS)).groupBy("task").applyInArrow(meet, "name long, other long, doc_key long, number long"),
         f"{folder}/met",
     )
     firsts = met.where("other is null").select("name", "doc_key", "number")

@@ -30,10 +30,12 @@ def unpack(packed: pa.Table) -> np.ndarray:
     return np.stack([packed[c].combine_chunks().flatten().to_numpy() for c in packed.column_names if c != "task"])
 
 
-def links_within_runs(keys: np.ndarray, names: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def links_within_runs(keys: np.ndarray, names: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray], last: np.ndarray | None = None) -> np.ndarray:
     """Pairs of names that connect all near entries of equal keys.
 
     ``keys`` are sorted. ``near`` judges entries at two arrays of positions.
+    ``last`` has the last position in its run that each entry can be near to, if
+    that is known.
     Pairs that other pairs already connect are left out, so a run of n like
     entries gives about n pairs.
     """
@@ -43,8 +45,11 @@ def links_within_runs(keys: np.ndarray, names: np.ndarray, near: Callable[[np.nd
     group, found = np.arange(len(keys)), [np.zeros((0, 2), np.int64)]
     live, active, step = np.arange(len(keys)), np.arange(len(keys)), 1
     while len(active):
-        active = active[active + step < len(keys)]
-        active = active[start[active] == start[active + step]]
+        if last is None:
+            active = active[active + step < len(keys)]
+            active = active[start[active] == start[active + step]]
+        else:
+            active = active[active + step <= last[active]]
         apart = active[group[active] != group[active + step]]
         a = apart[near(apart, apart + step)]
         if len(a):

@@ -257,6 +257,24 @@ def test_short_lines_repeat_too(spark):
     }
 
 
+def test_long_lines_repeat_too(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "BLOCK_LINES", 5)  # clusters of several blocks
+    rng = random.Random(7)
+    lines = []
+    for size in (100, 150, 400) * 6:
+        words = rng.sample(range(3000), size)
+        lines.append(words)
+        for changed in (size // 20, size // 10, size // 9, size // 8, size // 5):  # similar up to a ninth
+            lines.append(words[changed:] + rng.sample(range(3000, 9000), changed))
+    rng.shuffle(lines)
+    sets, expected = [set(x) for x in lines], []
+    for i, words in enumerate(sets):
+        expected.append([0] if any(100 * len(words & e) >= 80 * len(words | e) for e in sets[:i]) else [])
+    docs = spark.createDataFrame([(i, " ".join(map(str, words))) for i, words in enumerate(lines)], "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["removed_lines"] for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert [got[i] for i in range(len(lines))] == expected and sum(map(len, expected)) > 30
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "BLOCK_VECTORS", 7)  # clusters of several blocks
     rng = np.random.default_rng(2)
