@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that repeat earlier ones; n_chars follows the text."""
-    pruned = repeated_lines.remove_repeated_lines(docs).drop("removed_lines")
+    pruned = repeated_lines.remove_repeated_lines(docs, places=False)
     return pruned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -218,6 +218,13 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document of each group of near copies, columns unchanged."""
+    """``docs`` with only the first document of each group of near copies, columns unchanged.
+
+    Of rows with the same doc_id and text, one stays. Rows without a doc_id all stay.
+    """
     copies = near_copies(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    firsts = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    # Repeated rows are few, so only they are brought together.
+    repeated = docs.groupBy(docs["doc_id"].alias("copy_id")).count().where("count > 1 and copy_id is not null").select("copy_id")
+    again = firsts["doc_id"] == repeated["copy_id"]
+    return firsts.join(repeated, again, "left_anti").union(firsts.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -290,12 +290,13 @@ _FETCHED = pa.schema([
 ])
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Every document without its repeated lines: the columns of ``docs``, then removed_lines.
+def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT, places: bool = True) -> DataFrame:
+    """Every document without its repeated lines: the columns of ``docs``, then removed_lines if ``places`` are wanted.
 
     A line goes if ``percent`` of its and an earlier line's words are shared
     (Jaccard similarity of the sets; A-Z lower-cased), earlier by doc_id, then
-    place. removed_lines lists the places of such lines, from 0. Lines without
+    place. removed_lines lists the places of such lines, from 0, and takes the
+    place of a column of that name. Lines without
     words stay. A null text stays null; a null doc_id comes first. Rows that
     share a doc_id count as one document, so equal rows stay equal. Steps are
     written to the session's shared folder.
@@ -328,4 +329,5 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     rest = held.schema["rest"].dataType.simpleString()
     result = held.mapInArrow(prune, f"text string, removed_lines array<int>, rest {rest}")
-    return result.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns], "removed_lines")
+    others = [c for c in columns if not (places and c == "removed_lines")]
+    return result.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in others], *["removed_lines"] * places)

@@ -3,13 +3,16 @@
 The vocabulary's splitting rule never lets a token cross certain places, such
 as the start of the white space after a word. Texts are cut there, each
 distinct piece is encoded once by the tokenizers library and remembered by its
-hash, and a text's ids are those of its pieces in a row.
+hash, and a text's ids are those of its pieces in a row. The vocabulary's
+special tokens keep their own ids where a text holds them, as in the library,
+so texts are never cut inside of one.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +42,12 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray, uncut: Sequence[bytes] = ()) -> np.ndarray:
     """Places where texts can be cut without changing their tokens, text starts included.
 
     These are: white space after a visible character; a visible character
-    after a single line feed; a punctuation mark after a letter.
+    after a single line feed; a punctuation mark after a letter. None lies
+    inside an occurrence of ``uncut``.
     """
     n = len(data)
     if not n:
@@ -56,6 +60,12 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     after_feed[1:] = cut[:-1] & (data[:-1] == 0x0A) & (_VISIBLE[data] | _LEAD[data])[1:]
     accented = two_byte & (second == 0xC3) & (last != 0x97) & (last != 0xB7)
     cut |= after_feed | (_MARK[data] & (_LETTER[last] | accented))
+    raw = data.tobytes() if uncut else b""
+    for string in uncut:
+        at = raw.find(string)
+        while at >= 0:
+            cut[at + 1: at + len(string)] = False
+            at = raw.find(string, at + 1)
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -67,7 +77,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size()
         # In a byte-level vocabulary every character of a token stands for one byte.
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
@@ -110,7 +120,7 @@ class TextEncoder:
         self._keys, self._first, self._count = keys[order], self._first[order], self._count[order]
 
     def _stretch(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = piece_starts(data, offsets)
+        starts = piece_starts(data, offsets, self._special)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         keys, where, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._keys) > CACHED_PIECES:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyline.llm import (
     language, language_model, mixing, near_copies, packing, personal_data, quality, repeated_lines, similar_vectors, token_files, tokens,
 )
@@ -85,6 +86,13 @@ def test_token_files_keep_every_id(spark, docs, empty, rows, tmp_path):
     assert token_files.token_spans(token_files.read_token_files(spark, f"{tmp_path}/none")).count() == 0
 
 
+def test_special_tokens_keep_their_ids():
+    special = "<|endoftext|>"
+    texts = [f"{special} a", f"a {special} b", f"end  {special}", f"x{special}{special}y's", f"a\n{special}\nb <|endof text|>", "<|endof", "text|> c", special, f" \t{special} (\u00e9)"]
+    ids, bounds = tokens.TextEncoder(tokens.read_vocabulary()).encode(pa.array(texts * 2))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [_ids(t) for t in texts] * 2
+
+
 def test_packing_places_every_id_once(docs, empty, rows):
     pieces = packing.pack_documents(docs, 64).collect()
     filled = {}
@@ -229,6 +237,24 @@ def test_near_copies(docs, empty, rows, size, percent):
     assert near_copies.near_copies(docs, size, percent).count() == len(rows) and near_copies.near_copies(empty).count() == 0
 
 
+def test_one_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, "a"), (2, long + " more", "b"), (3, "other text", "c"), (3, "other text", "c"), (3, "third text", "c"), (4, None, None), (4, None, None), (None, long, "d")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, count string").repartition(3))
+    assert kept.columns == ["doc_id", "text", "count"]
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], rows[4], rows[5], rows[7]])
+
+
+def test_pipeline_keeps_columns(spark, docs, tmp_path):
+    stages = dict(corpus_pipeline.STAGES)
+    named = docs.withColumn("removed_lines", F.lit("mine"))
+    assert stages["repeated lines"](spark, named, "").columns == named.columns
+    assert repeated_lines.remove_repeated_lines(named).columns == named.columns
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert "sequence_id" in packed.columns and {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} <= {r["doc_id"] for r in docs.collect()}
+
+
 def test_repeated_lines(docs, empty, rows):
     once = docs.where("doc_id is not null and text is distinct from 'another text under a known id'").dropDuplicates(["doc_id"])
     earlier, expected = [], {}
