@@ -11,23 +11,31 @@ PAST_MONTHS = 12
 YEAR = 12
 
 
-def sales_forecast_by_city(current: DataFrame, past_months: int = PAST_MONTHS) -> DataFrame:
+def monthly_city_totals(current: DataFrame) -> DataFrame:
+    """Revenue per city and month: ``city_key, month, total``; ``current`` has one row per sale.
+
+    Cities whose spellings differ in case, padding or Unicode form are one.
+    Missing cities and unreadable months are groups like any other.
+    """
+    spelled = current.groupBy(sf.sale_month("date_text").alias("month"), "city").agg(F.sum("price").alias("total"))
+    keyed = spelled.withColumn("city_key", sf.nfc_city_key(F.col("city")))
+    return keyed.groupBy("city_key", "month").agg(F.coalesce(F.sum("total").cast("double"), F.lit(0.0)).alias("total"))
+
+
+def sales_forecast_by_city(totals: DataFrame, past_months: int = PAST_MONTHS) -> DataFrame:
     """Each city's expected revenue per month: ``city_key, month, forecast, actual``.
 
-    ``current`` has one row per sale. The months are the last ``past_months``
-    that the sales reach, and the one after them, whose actual revenue is null.
-    Cities whose spellings differ in case, padding or Unicode form are one;
-    sales without a readable month or a city take no part.
+    ``totals`` come from ``monthly_city_totals``; they are read several times, so
+    store them first. The months are the last ``past_months`` that the sales
+    reach, and the one after them, whose actual revenue is null. Sales without
+    a readable month or a city take no part.
 
     Four simple forecasts compete: the city's mean month so far, its mean over
     the last year, over the last quarter, and the same month a year before. For
     every month, the one with the least squared error in all earlier months and
     cities is used, so no forecast knows anything of its own month or later.
     """
-    month = sf.sale_month("date_text").alias("month")
-    spelled = current.select(month, "city", "price").where("month is not null").groupBy("month", "city").agg(F.sum("price").alias("total"))
-    keyed = spelled.withColumn("city_key", sf.nfc_city_key(F.col("city"))).where("city_key is not null")
-    totals = keyed.groupBy("city_key", "month").agg(F.coalesce(F.sum("total").cast("double"), F.lit(0.0)).alias("total"))
+    totals = totals.where("month is not null and city_key is not null")
     span = totals.select(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
     first, last = span["first"], span["last"]
     from_month, coming = F.add_months(last, 1 - past_months), F.add_months(last, 1)

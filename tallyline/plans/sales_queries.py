@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import forecast, parsing, quality, sales, sales_checks, versions
+from tallyline.plans.outputs import write_table
+from tallyline.plans.workspace import new_run_dir
 from tallyline.sources import tables
 
 # Shared SQL fragments: exact decimal sums returned as doubles.
@@ -321,4 +323,5 @@ def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sales_forecast_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return forecast.sales_forecast_by_city(versions.current_sales(_sales(spark, sf_dir)))
+    totals = forecast.monthly_city_totals(versions.current_sales(_sales(spark, sf_dir)))
+    return forecast.sales_forecast_by_city(write_table(totals, new_run_dir(spark, "monthly_city_totals")))

@@ -25,7 +25,8 @@ def _typed_queries():
                 yield pytest.param(fn, id=name)
 
 
-PYTHON_ALLOWED = {"sales_normalized_city_totals", "sales_record_quality"}
+# These fold the spelling of cities or products.
+PYTHON_ALLOWED = {"sales_normalized_city_totals", "sales_record_quality", "sales_price_outliers", "sales_reconciliation"}
 
 
 @pytest.mark.parametrize("query", list(_typed_queries()))

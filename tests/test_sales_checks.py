@@ -40,6 +40,10 @@ def test_reconciliation_by_hand(spark):
     }
 
 
+def _forecasts(current):
+    return forecast.sales_forecast_by_city(forecast.monthly_city_totals(current))
+
+
 def _monthly(spark, months, revenue):
     rows = [(f"{2020 + m // 12}-{m % 12 + 1:02d}-15", city, "x", str(revenue(city, m))) for m in range(months) for city in ("a", "B ") if revenue(city, m) is not None]
     return _sales(spark, rows)
@@ -48,23 +52,23 @@ def _monthly(spark, months, revenue):
 def test_forecasts_use_no_later_sales(spark):
     rng = random.Random(1)
     prices = {(c, m): rng.randint(50, 150) for c in ("a", "B ") for m in range(30)}
-    full = forecast.sales_forecast_by_city(_monthly(spark, 30, lambda c, m: prices[c, m])).collect()
+    full = _forecasts(_monthly(spark, 30, lambda c, m: prices[c, m])).collect()
     assert len(full) == 26 and all((r["actual"] is None) == (r["month"] == date(2022, 7, 1)) for r in full)
     known = {(r["city_key"], r["month"]): r["forecast"] for r in full}
-    earlier = forecast.sales_forecast_by_city(_monthly(spark, 25, lambda c, m: prices[c, m])).collect()
+    earlier = _forecasts(_monthly(spark, 25, lambda c, m: prices[c, m])).collect()
     assert all(abs(r["forecast"] - known[r["city_key"], r["month"]]) < 1e-6 for r in earlier if (r["city_key"], r["month"]) in known)
 
 
 def test_forecasts_follow_seasons(spark):
     season = [10, 0, 300, 40, 0, 900, 5, 5, 70, 0, 0, 1000]
-    got = forecast.sales_forecast_by_city(_monthly(spark, 40, lambda c, m: season[m % 12] or None)).collect()
+    got = _forecasts(_monthly(spark, 40, lambda c, m: season[m % 12] or None)).collect()
     assert all(r["forecast"] == season[r["month"].month - 1] for r in got)
 
 
 def test_forecasts_beat_last_year(spark):
     for folder in ("sf0.01", "odd"):
         current = current_sales(tables.shop_sales(spark, table_dir(folder)))
-        got = forecast.sales_forecast_by_city(current).where("actual is not null").collect()
+        got = _forecasts(current).where("actual is not null").collect()
         months = current.select(nfc_city_key("city").alias("city"), "price", sale_month("date_text").alias("m"))
         last_year = {}
         for r in months.where("m is not null").collect():
