@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import forecast, parsing, quality, sales, sales_checks, versions
+from tallyline.operators import forecast, parsing, quality, sales, sales_changes, sales_checks, versions
+from tallyline.plans import history
 from tallyline.plans.outputs import write_table
 from tallyline.plans.workspace import new_run_dir
 from tallyline.sources import tables
@@ -325,3 +326,59 @@ def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sales_forecast_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:
     totals = forecast.monthly_city_totals(versions.current_sales(_sales(spark, sf_dir)))
     return forecast.sales_forecast_by_city(write_table(totals, new_run_dir(spark, "monthly_city_totals")))
+
+
+SALES_CHANGE_DRIVERS_SQL = f"""
+WITH monthly AS (
+  SELECT date_trunc('month', {_ISO_DATE})::DATE AS month, {_FOLDED.format("product")} AS product_key,
+         COUNT(*) AS n, (SUM(price) * 10000)::HUGEINT AS units
+  FROM {_CURRENT} WHERE price IS NOT NULL AND {_ISO_DATE} IS NOT NULL GROUP BY 1, 2
+), later AS (
+  SELECT (month + INTERVAL 1 YEAR)::DATE AS month, product_key, n, units FROM monthly
+), keys AS (
+  SELECT month, product_key FROM monthly UNION SELECT month, product_key FROM later
+), both_years AS (
+  SELECT k.*, coalesce(m.n, 0) AS n, coalesce(l.n, 0) AS pn, coalesce(m.units, 0) AS units, coalesce(l.units, 0) AS prev
+  FROM keys k
+  LEFT JOIN monthly m ON m.month = k.month AND m.product_key IS NOT DISTINCT FROM k.product_key
+  LEFT JOIN later l ON l.month = k.month AND l.product_key IS NOT DISTINCT FROM k.product_key
+  WHERE k.month BETWEEN (SELECT MIN(month) FROM later) AND (SELECT MAX(month) FROM monthly)
+), split AS (
+  SELECT *, CASE WHEN pn = 0 THEN units
+    ELSE sign((n - pn) * prev) * ((2 * abs((n - pn) * prev) + pn) // (2 * pn)) END AS volume
+  FROM both_years
+)
+SELECT month, product_key, n AS n_sales, pn AS prev_n_sales, units / 10000 AS total, prev / 10000 AS prev_total,
+       volume / 10000 AS volume_effect, (units - prev - volume) / 10000 AS price_effect
+FROM split
+"""
+
+
+def sales_change_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each product's revenue changed within a year: more sales, or higher prices."""
+    totals = sales_changes.monthly_product_totals(versions.current_sales(_sales(spark, sf_dir)))
+    return sales_changes.sales_change_drivers(write_table(totals, new_run_dir(spark, "monthly_product_totals")))
+
+
+SALES_REVISION_TRIANGLE_SQL = f"""
+WITH dated AS (
+  SELECT DISTINCT sale_id, received_at, price, date_trunc('month', {_ISO_DATE})::DATE AS month FROM shop_sales
+), ends AS (
+  SELECT month, unnest(generate_series(month + INTERVAL 1 MONTH,
+    (SELECT date_trunc('month', MAX(received_at)::TIMESTAMP) + INTERVAL 1 MONTH FROM dated), INTERVAL 1 MONTH))::DATE AS as_of
+  FROM (SELECT DISTINCT month FROM dated WHERE month IS NOT NULL)
+), known AS (
+  SELECT as_of, sale_id, arg_max(struct_pack(price := price, month := month), received_at) AS latest
+  FROM dated JOIN (SELECT DISTINCT as_of FROM ends) ON received_at::TIMESTAMP < as_of GROUP BY 1, 2
+), totals AS (
+  SELECT e.month, e.as_of, COUNT(k.sale_id) AS n_sales, coalesce(SUM(k.latest.price), 0) AS total
+  FROM ends e LEFT JOIN known k ON k.as_of = e.as_of AND k.latest.month = e.month GROUP BY 1, 2
+)
+SELECT *, total - lag(total) OVER (PARTITION BY month ORDER BY as_of) AS change FROM totals
+"""
+
+
+def sales_revision_triangle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late entries and corrections changed each month's revenue, month end by month end."""
+    known = history.with_periods(_sales(spark, sf_dir), "sale_id", "received_at")
+    return sales_changes.sales_revision_triangle(write_table(sales_changes.monthly_revisions(known), new_run_dir(spark, "monthly_revisions")))

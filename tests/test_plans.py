@@ -26,7 +26,7 @@ def _typed_queries():
 
 
 # These fold the spelling of cities or products.
-PYTHON_ALLOWED = {"sales_normalized_city_totals", "sales_record_quality", "sales_price_outliers", "sales_reconciliation"}
+PYTHON_ALLOWED = {"sales_normalized_city_totals", "sales_record_quality", "sales_price_outliers", "sales_reconciliation", "sales_change_drivers"}
 
 
 @pytest.mark.parametrize("query", list(_typed_queries()))
