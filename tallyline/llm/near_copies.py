@@ -33,7 +33,7 @@ PERCENT = 80
 ENTRIES_PER_TASK = 1_500_000
 BLOCK_DOCUMENTS = 1000
 BITMAP_BITS = 2048
-# Bits of the small bitmap in a tile, and the elements of it in which similar sets differ on average, at most.
+# Bits of the small bitmap in a tile, and the differences that a window's share of all of them comes to, about.
 PARITY_BITS = 112
 WINDOW_DIFFERING = 16
 # Tables of up to this many doc_ids (16 bytes each) are sent to all executors.
@@ -59,9 +59,13 @@ def set_name(shingles: np.ndarray) -> int:
 def tile_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's tiles, each with a small bitmap: sets that reach ``percent`` similarity share at least one tile.
 
-    The bitmap (two rows) holds the parity of the elements in the ranges that
-    follow, so many that similar sets differ in about WINDOW_DIFFERING of them
-    at most, then their number and whether they are only a part of the set.
+    The bitmap (two rows) holds the parity of the elements in a window of the
+    ranges that follow, then a number and whether the window is only a part of
+    the set. For the whole set, the number is its size. For a part, it bounds
+    what similar sets can differ by: the window's share of all differences.
+    Going around the ranges from window to window, each starting at an equal
+    range, they can't all hold more than their share, so similar sets share a
+    tile that keeps the bound. Ranges that are empty in both sets don't count.
     """
     n, t, found = len(shingles), percent / 100, []
     bit = (shingles & np.uint64(0xFFFF)) % np.uint64(PARITY_BITS)
@@ -81,10 +85,11 @@ def tile_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
         window = min(ranges, WINDOW_DIFFERING * ranges // max(1, differing))
         first = at[:-1]
         last = np.concatenate((first, first + n, [2 * n]))[np.arange(ranges) + window]
-        size = np.minimum(last - first, _MOST_COUNTED).astype(np.uint64) | np.uint64((window < ranges) << 15)
-        rows = np.stack((key, parity[0][last] ^ parity[0][first], (parity[1][last] ^ parity[1][first]) | (size << np.uint64(48))))
-        # Empty ranges say nothing, unless so many are empty that no other need be equal.
         filled = at[1:] > at[:-1]
+        number = window * differing // max(1, int(filled.sum())) if window < ranges else n
+        number = np.uint64(min(number, _MOST_COUNTED) | (window < ranges) << 15)
+        rows = np.stack((key, parity[0][last] ^ parity[0][first], (parity[1][last] ^ parity[1][first]) | (number << np.uint64(48))))
+        # Empty ranges say nothing, unless so many are empty that no other need be equal.
         found.append(rows[:, filled] if filled.sum() > differing else rows)
     return np.concatenate(found, 1).view(np.int64)
 
@@ -96,14 +101,13 @@ def tile_links(entries: np.ndarray, percent: int) -> np.ndarray:
     new[1:] = (entries[:2, 1:] != entries[:2, :-1]).any(0)
     key, name, low, high = entries[:, new]
     low, high = low.view(np.uint64), high.view(np.uint64)
-    size, part = (high >> np.uint64(48)).astype(np.int64) & _MOST_COUNTED, high >> np.uint64(63) == 1
+    number, part = (high >> np.uint64(48)).astype(np.int64) & _MOST_COUNTED, high >> np.uint64(63) == 1
     high = high & np.uint64((1 << 48) - 1)
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         differing = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
-        most = (size[a] + size[b]) * (100 - percent) / (100 + percent)
-        # Differences fall into windows at random; similar sets share enough tiles to be found in another.
-        return differing <= most + np.where(part[a], 2.5 * np.sqrt(most) + 1, 1e-9)
+        most = (number[a] + number[b]) * (100 - percent) / (100 + percent)
+        return differing <= np.where(part[a], np.minimum(number[a], number[b]), most + 1e-9)
 
     return links_within_runs(key, name, near)
 
