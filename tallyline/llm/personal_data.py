@@ -32,10 +32,11 @@ SHARED_END = 7
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Runs are only entered at their start and never given back, so that long ones take no longer than their length.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MENTION = re.compile(r"[^\s@]+@[^\s@]*[^\s@.,;:!?)]|[+(]?[0-9](?:[ ().-]{0,2}[0-9])+")
+_MENTION = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]*[^\s@.,;:!?)]|[+(]?[0-9](?:[ ().-]{0,2}[0-9])+")
 _KEPT = re.compile(r"[^0-9a-z@]+")
 
 Span = tuple[int, int, int]  # index of the kind, start, end
