@@ -119,7 +119,13 @@ def language_references(measured: DataFrame) -> list[tuple[list[float], list[flo
     return [tuple([x / max(1, sum(row[c])) for x in row[c]] for c in sizes) for row in rows]
 
 
-def _distance(counts: str, total: str, reference: list[float]) -> Column:
+def _letters_together(shares: list) -> list:
+    """Entries of a histogram of characters with all letters as one class."""
+    lower, other, upper, *rest = shares
+    return [lower + other + upper, *rest]
+
+
+def _distance(counts: str | Column, total: str, reference: list[float]) -> Column:
     """Jensen-Shannon distance (0 to 1) of a histogram from reference shares; ``total`` is the sum of its counts."""
 
     def part(n: Column, q: Column) -> Column:
@@ -138,7 +144,9 @@ def assess(docs: DataFrame, *kept: str) -> DataFrame:
     base_failed, kept, character_distance, word_distance. The distances are to
     the nearest language, and null for a text under LEAST_WORDS_TO_COMPARE
     words or if no document names a known language; such a text is judged by
-    the counts alone. A null text counts as empty and fails. ``docs`` needs
+    the counts alone. The references are all in Latin script: a text of which
+    more than half is other letters has no word_distance, and is only compared
+    in how it mixes letters, digits, points and symbols. A null text counts as empty and fails. ``docs`` needs
     text and lang; columns not in ``kept`` are ignored, and rows that repeat
     are judged each on its own. What is measured is written once to the
     session's shared folder, since the references need all documents first.
@@ -148,11 +156,16 @@ def assess(docs: DataFrame, *kept: str) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     nearest = F.lit(None).cast("struct<word_distance:double,character_distance:double>")
     if references:
-        each = [
-            F.struct(_distance("common", "n_words", words).alias("word_distance"), _distance("characters", "word_chars", characters).alias("character_distance"))
-            for characters, words in references
-        ]
-        nearest = F.when(F.col("n_words") >= LEAST_WORDS_TO_COMPARE, F.array_min(F.array(*each)))
+        merged = F.array(*_letters_together([F.col("characters")[i] for i in range(len(OTHER_CLASSES) + 2)]))
+
+        def distances(word: Column, character: Column) -> Column:
+            return F.struct(word.alias("word_distance"), character.alias("character_distance"))
+
+        own = [distances(_distance("common", "n_words", w), _distance("characters", "word_chars", c)) for c, w in references]
+        other = [distances(F.lit(None).cast("double"), _distance(merged, "word_chars", _letters_together(c))) for c, _ in references]
+        foreign = 2 * F.col("characters")[1] > F.col("word_chars")
+        compared = F.when(foreign, F.array_min(F.array(*other))).otherwise(F.array_min(F.array(*own)))
+        nearest = F.when(F.col("n_words") >= LEAST_WORDS_TO_COMPARE, compared)
     # inline() of one struct makes plain columns of the distances, so that each is worked out once.
     judged = measured.select("*", failed.alias("base_failed"), F.inline(F.array(nearest)))
     strange = (F.col("word_distance") > MOST_WORD_DISTANCE) | (F.col("character_distance") > MOST_CHARACTER_DISTANCE)
