@@ -1,9 +1,9 @@
 """Language of documents by cross-parsing.
 
-For each language a suffix automaton recognises every substring of a stretch
-of labelled text. A document is cut greedily into the longest phrases that the
+For each language a suffix automaton recognises every substring of some
+labelled documents. A document is cut greedily into the longest phrases that the
 automaton knows; text of the same language needs few, long phrases. The
-language with the fewest phrases, weighted by what pointing into its stretch
+language with the fewest phrases, weighted by what pointing into its text
 costs, wins.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.words import pieces, text_bytes
 
-# Labelled text per language: so many documents at most, and so many characters in all.
+# Whole labelled documents per language: so many at most, and so many characters in all.
 TRAINING_DOCUMENTS = 100
 TRAINING_CHARACTERS = 20_000
 UNKNOWN = "und"
@@ -112,20 +112,31 @@ class CrossParser:
         return np.array([np.bincount(text, p, len(lanes)) for p in phrases]) * self._cost[:, None]
 
 
-def training_text(docs: DataFrame) -> dict[str, str]:
-    """For each value of lang, slices of some of its documents: at most TRAINING_CHARACTERS in all."""
-    labelled = docs.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 40))
-    offset = 1 + F.pmod(drawn, F.greatest(F.char_length("text") - TRAINING_CHARACTERS, F.lit(1)))
-    # About three times as many as are needed; of large languages, few rows reach the ranking.
-    some = labelled.join(sizes, "lang").where(drawn * F.col("documents").cast("double") < F.lit(3.0 * TRAINING_DOCUMENTS * (1 << 40)))
-    slices = some.select("lang", drawn.alias("drawn"), F.substr("text", offset.cast("int"), F.lit(TRAINING_CHARACTERS)).alias("slice"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "slice"))
+def training_text(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, characters: int = TRAINING_CHARACTERS) -> dict[str, str]:
+    """For each value of lang, the whole texts of some of its documents.
+
+    At most ``documents`` per language, with at most ``characters`` in all;
+    longer documents are not learned from. They are drawn by a hash. Only
+    hashes and lengths are ranked, and few per task, so no text is shuffled
+    but the chosen ones, which come to the driver.
+    """
+    hashed = F.xxhash64("text", F.lit(7))
+    labelled = docs.where("lang is not null").select("lang", "text", hashed.alias("drawn"), F.char_length("text").alias("size"))
+    labelled = labelled.where(F.col("size").between(1, characters))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
+    ranked = labelled.select("lang", "drawn", "size").withColumn("place", place).where(F.col("place") <= documents)
+    room: dict[str, int] = {}
+    chosen = set()
+    for lang, drawn, size, _ in sorted(ranked.collect()):
+        if (lang, drawn) not in chosen and size <= room.setdefault(lang, characters):
+            room[lang] -= size
+            chosen.add((lang, drawn))
+    texts = labelled.where(F.col("drawn").isin([drawn for _, drawn in chosen])).select("lang", "drawn", "text").dropDuplicates(["lang", "drawn"])
     found: dict[str, list[str]] = {}
-    for row in slices.withColumn("place", place).where(F.col("place") <= TRAINING_DOCUMENTS).collect():
-        found.setdefault(row["lang"], []).append(row["slice"])
-    return {name: " ".join(s[: TRAINING_CHARACTERS // len(slices)] for s in slices) for name, slices in found.items()}
+    for lang, drawn, text in sorted(texts.collect()):
+        if (lang, drawn) in chosen:
+            found.setdefault(lang, []).append(text)
+    return {lang: " ".join(texts) for lang, texts in found.items()}
 
 
 def predict_language(docs: DataFrame, training: dict[str, str]) -> DataFrame:
