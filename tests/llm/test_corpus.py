@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -20,6 +21,7 @@ import corpus_pipeline
 from tallyline.llm import (
     language, language_model, mixing, near_copies, packing, personal_data, quality, repeated_lines, similar_vectors, token_files, tokens,
 )
+from tallyline.llm import words as words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, name string"
@@ -123,7 +125,7 @@ def test_first_fit_decreasing():
 def test_mix_fills_targets(docs, empty, rows):
     sizes = mixing.document_sizes(docs)
     plan = mixing.mixing_plan(sizes)
-    targets = {r["source"]: (r["source_size"], r["target"]) for r in plan.collect()}
+    targets = {r["source"]: (r["source_size"], r["target"]) for r in mixing.source_targets(sizes).collect()}
     total = Counter()
     for row in rows:
         total[row[3]] += len(WORD.findall(row[1] or ""))
@@ -149,6 +151,54 @@ def test_mix_fills_targets(docs, empty, rows):
     assert mixing.mixing_plan(mixing.document_sizes(empty)).count() == 0
 
 
+def test_mix_is_a_pareto_sample(spark):
+    rng = random.Random(9)
+    made = [(i, ["a", "b", None][i % 7 % 3], int(2 ** rng.uniform(0, 12))) for i in range(3000)] + [(3000, "a", 0), (3001, "empty", 0)]
+    sizes = spark.createDataFrame(made, "doc_id long, source string, size long")
+    draws = sizes.select("doc_id", (F.pmod(F.xxhash64("doc_id", "source", F.lit(mixing._SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52))
+    random_of = dict(map(tuple, draws.collect()))
+    got = {r["doc_id"]: r for r in mixing.mixed_words(sizes, mixing.mixing_plan(sizes)).collect()}
+    assert len(got) == len(made)
+    several = 0
+    for source in ("a", "b", None):
+        docs = [(i, n) for i, s, n in made if s == source and n]
+        target = got[docs[0][0]]["target"]
+        # By bisection: the factor at which the expected copies, two at most, fill the target.
+        low, high = 0.0, 100.0
+        for _ in range(200):
+            factor = (low + high) / 2
+            copies = {i: min(2.0, factor * 1.2 ** n.bit_length()) for i, n in docs}
+            low, high = (factor, high) if sum(copies[i] * n for i, n in docs) < target else (low, factor)
+        copies = {i: round(c, 9) for i, c in copies.items()}
+        taken = {i: int(copies[i]) for i, _ in docs}
+        left = target - sum(taken[i] * n for i, n in docs)
+        odds = lambda p: p / (1 - p)
+        ranked = sorted((odds(random_of[i]) / odds(copies[i] % 1), i, n) for i, n in docs if copies[i] % 1)
+        for _, i, n in ranked:
+            if n / 2 >= left:
+                break
+            taken[i] += 1
+            left -= n
+        wrong = sum(got[i]["taken"] != taken[i] * n for i, n in docs)
+        assert wrong <= 2  # ranks are counted in steps, so the last few may differ
+        assert abs(sum(got[i]["taken"] for i, _ in docs) - target) <= 2 * 4096
+        several += len(set(copies.values())) > 3
+    assert several
+
+
+def test_quality_of_other_scripts(spark):
+    english = "the cat and the dog went to the river, and it was a good day for the two of them in the sun. "
+    words = "кошка собака река город вечер утром большой дом пошли вместе домой через старый мост потом снова".split()
+    rng = random.Random(4)
+    russian = ". ".join(" ".join(rng.choices(words, k=8)).capitalize() for _ in range(12)) + "."
+    noise = " ".join(rng.choice(words) + "#%|<>$&*123" * 2 for _ in range(80))
+    filler = [(i, english + " ".join(rng.choices(english.split(), k=60)) + ".", "en") for i in range(10)]
+    docs = spark.createDataFrame([*filler, (100, russian, "ru"), (101, russian, None), (102, noise, "ru")], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in quality.assess(docs, "doc_id").collect()}
+    assert got[100]["kept"] and got[101]["kept"] and not got[102]["kept"] and got[100]["word_distance"] is None
+    assert not got[102]["base_failed"] and got[0]["word_distance"] is not None
+
+
 def test_quality_counts(docs, empty, rows):
     def counts(text):
         words, found, lines, repeated = WORD.findall(text or ""), {}, set(), 0
@@ -182,6 +232,50 @@ def test_personal_data(spark, empty):
     assert got[None]["spans"] == "" and personal_data.find_personal_data(empty).count() == 0
 
 
+def test_long_runs_take_no_longer():
+    # Made up for the test: a million characters that could start a number or an address anywhere.
+    for text in ("7" * 1_000_000, "aGk5" * 250_000, "1." * 500_000, "+1 " * 300_000, "a@" * 500_000):
+        started = time.process_time()
+        personal_data.mentions(text, personal_data.pattern_spans(text))
+        assert time.process_time() - started < 10
+
+
+def test_patterns_equal_the_plain_ones():
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(6)
+    for _ in range(3000):
+        text = "".join(rng.choices("0012.. .a", k=30))
+        spans = [(1, *m.span()) for m in plain.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+        assert [s for s in personal_data.pattern_spans(text) if s[0] == 1] == spans
+
+
+def test_phrases_are_the_longest_known():
+    rng = random.Random(8)
+    training = {"aa": "".join(rng.choices("abc ", k=300)), "bb": "".join(rng.choices("abd ", k=400))}
+    texts = ["".join(rng.choices("abcd ", k=n)) for n in (1, 40, 300)]
+
+    def phrases(text, known):
+        count, start = 1, 0
+        for end in range(1, len(text) + 1):
+            if text[start:end] not in known:
+                count, start = count + 1, end - 1 if text[end - 1] in known else end
+        return count
+
+    parser = language.CrossParser(training)
+    data, offsets = words_of.text_bytes(pa.array(texts))
+    bits = [[phrases(t, training[name]) * math.log2(len(training[name]) + 2) for t in texts] for name in ("aa", "bb")]
+    assert parser.costs(data, offsets) == pytest.approx(np.array(bits))
+
+
+def test_whole_texts_are_learned(spark):
+    rows = [(i, "x" * n, lang) for i, (n, lang) in enumerate([(60, "aa"), (30, "aa"), (30, "aa"), (101, "aa"), (101, "bb"), (5, None), (50, "cc"), (0, "cc")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.training_text(docs, characters=100)
+    assert sorted(learned) == ["aa", "cc"] and learned["cc"] == "x" * 50
+    assert {len(t) for t in learned["aa"].split()} <= {60, 30} and 60 <= len(learned["aa"]) <= 101
+    assert len(language.training_text(docs, documents=1, characters=100)["aa"].split()) == 1
+
+
 def test_language_of_held_out_text(spark, empty):
     rng = random.Random(3)
     stock = {"aa": ["mora", "tilen", "sava", "oru", "kelta"], "bb": ["zwij", "krumpf", "doth", "xeb", "vun"]}
@@ -237,6 +331,22 @@ def test_near_copies(docs, empty, rows, size, percent):
     assert near_copies.near_copies(docs, size, percent).count() == len(rows) and near_copies.near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_no_pair_at_the_threshold_is_lost(percent):
+    rng = np.random.default_rng(11)
+    for size in [20, 90, 150, 400, 1000, 3000] * 25:
+        differing = size * 2 * (100 - percent) // (100 + percent)  # of two sets of equal size, together
+        common = rng.integers(0, 1 << 63, size - differing // 2, np.uint64) * np.uint64(2)
+        own = rng.integers(0, 1 << 63, (2, differing // 2), np.uint64) * np.uint64(2) + np.uint64(1)
+        if size % 3:  # differences side by side instead of scattered
+            own >>= np.uint64(2)
+        sets = [np.unique(np.concatenate((common, x))) for x in own]
+        both = len(np.intersect1d(*sets))
+        assert 100 * both >= percent * (len(sets[0]) + len(sets[1]) - both)
+        entries = np.concatenate([np.insert(near_copies.tile_entries(s, percent), 1, i, axis=0) for i, s in enumerate(sets)], 1)
+        assert near_copies.tile_links(entries, percent).tolist() == [[0, 1]]
+
+
 def test_one_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(1, long, "a"), (2, long + " more", "b"), (3, "other text", "c"), (3, "other text", "c"), (3, "third text", "c"), (4, None, None), (4, None, None), (None, long, "d")]
